@@ -124,6 +124,45 @@ def calinski_harabasz_score(assigned: DataFrame, cols=SCALED, label: str = "clus
     return k, (between / (k - 1)) / (within / (n - k))
 
 
+def calinski_harabasz_scores(assigned: DataFrame, labels, cols=SCALED) -> list[tuple]:
+    """(k, score) for each of several label columns, in two passes over the points.
+
+    Pass one stacks the labellings and computes every (labelling, cluster)
+    size and mean at once; pass two sums each labelling's within-cluster
+    squares in a single aggregation.
+    """
+    labels = list(labels)
+    stacked = assigned.select(
+        F.inline(F.array(*[F.struct(F.lit(j).alias("_j"), F.col(l).alias("_c"))
+                           for j, l in enumerate(labels)])), *cols)
+    rows = (stacked.groupBy("_j", "_c")
+            .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).collect())
+    means = {j: [] for j in range(len(labels))}
+    for r in rows:
+        means[r["_j"]].append((r["_c"], r["_n"], tuple(r[c] for c in cols)))
+    sums = []
+    for j, label in enumerate(labels):
+        expr = None
+        for cl, _, centre in means[j]:
+            d = squared_distances([centre], cols)[0]
+            cond = F.col(label) == F.lit(cl)
+            expr = F.when(cond, d) if expr is None else expr.when(cond, d)
+        sums.append(F.sum(expr if expr is not None else F.lit(0.0)).alias(f"_w{j}"))
+    within = assigned.agg(*sums).first()
+    out = []
+    for j in range(len(labels)):
+        m = means[j]
+        k, n = len(m), sum(x[1] for x in m)
+        w = within[f"_w{j}"]
+        if k < 2 or n <= k or not w:
+            out.append((k, None))
+            continue
+        overall = [sum(x[1] * x[2][i] for x in m) / n for i in range(len(cols))]
+        between = sum(x[1] * sum((x[2][i] - overall[i]) ** 2 for i in range(len(cols))) for x in m)
+        out.append((k, (between / (k - 1)) / (w / (n - k))))
+    return out
+
+
 def calinski_harabasz(assigned: DataFrame, cols=SCALED, label: str = "cluster") -> DataFrame:
     k, score = calinski_harabasz_score(assigned, cols, label)
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("score", T.DoubleType())])
@@ -170,7 +209,7 @@ def kmeans_rounds(points: DataFrame, start, cols=SCALED, max_rounds: int = 500):
 
 
 def fit_kmeans(points: DataFrame, k: int, cols=SCALED, seed: int = 42, max_iter: int = 500,
-               n_init: int = 3, tol: float = 1e-6) -> list[tuple]:
+               n_init: int = 1, tol: float = 1e-6, vectors: DataFrame | None = None) -> list[tuple]:
     """Euclidean k-means (MLlib, k-means|| start); best of ``n_init`` seeds by cost.
 
     Returns the centres sorted ascending by coordinates (so cluster ids are
@@ -178,10 +217,10 @@ def fit_kmeans(points: DataFrame, k: int, cols=SCALED, seed: int = 42, max_iter:
     k centres when the data has fewer distinct points.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
 
-    vectors = (VectorAssembler(inputCols=list(cols), outputCol="features")
-               .transform(points.select(*cols)).select("features").persist())
+    own = vectors is None
+    if own:
+        vectors = feature_vectors(points, cols)
     try:
         best, best_cost = None, math.inf
         for i in range(n_init):
@@ -193,7 +232,15 @@ def fit_kmeans(points: DataFrame, k: int, cols=SCALED, seed: int = 42, max_iter:
         centres = sorted(tuple(float(x) for x in c) for c in best.clusterCenters())
         return list(dict.fromkeys(centres))
     finally:
-        vectors.unpersist()
+        if own:
+            vectors.unpersist()
+
+
+def feature_vectors(points: DataFrame, cols=SCALED) -> DataFrame:
+    """The feature columns assembled into MLlib vectors and cached for repeated fits."""
+    from pyspark.ml.feature import VectorAssembler
+    return (VectorAssembler(inputCols=list(cols), outputCol="features")
+            .transform(points.select(*cols)).select("features").persist())
 
 
 def centres_frame(spark: SparkSession, centres, ranges: dict, users: dict,

@@ -34,32 +34,37 @@ TILE_ROWS = 2048
 _NUMPY_TYPES = {T.IntegerType: "int32", T.LongType: "int64", T.DoubleType: "float64"}
 
 
-def _weighted(points: DataFrame, cols, label: str) -> DataFrame:
-    """Merge identical (cluster, coordinates) rows into one row with a weight."""
-    return (points.groupBy(F.col(label).alias("_cl"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
+def _weighted(points: DataFrame, cols, labels) -> DataFrame:
+    """Merge identical (labels, coordinates) rows into one row with a weight."""
+    return (points.groupBy(*[F.col(l).alias(f"_l{j}") for j, l in enumerate(labels)],
+                           *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
             .agg(F.count(F.lit(1)).alias("_w")))
 
 
-def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, tile_rows: int) -> DataFrame:
-    """Per (query point, reference cluster): weighted distance sum and weight.
+def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, tile_rows: int) -> DataFrame:
+    """Per (query point, labelling j, reference cluster): weighted distance sum and weight.
 
-    ``queries`` and ``refs`` have columns _cl, _x0.._x{d-1}, _w.
+    ``queries`` and ``refs`` have columns _l0.._l{m-1}, _x0.._x{d-1}, _w.  The
+    distance block of a tile pair is computed once and reused for all m
+    labellings (e.g. the fits for every k of a sweep).
     """
     xs = [f"_x{i}" for i in range(d)]
+    ls = [f"_l{j}" for j in range(m)]
     n_q = queries.count()
     n_r = refs.count()
     t_q = max(1, math.ceil(n_q / tile_rows))
     t_r = max(1, math.ceil(n_r / tile_rows))
-    tile = lambda m: F.pmod(F.xxhash64("_cl", *xs), F.lit(m)).cast("int")
+    tile = lambda t: F.pmod(F.xxhash64(*ls, *xs), F.lit(t)).cast("int")
     q = (queries.withColumn("_qt", tile(t_q))
          .withColumn("_rt", F.explode(F.sequence(F.lit(0), F.lit(t_r - 1)))))
     r = (refs.withColumn("_rt", tile(t_r))
          .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.lit(t_q - 1)))))
 
     out_schema = T.StructType(
-        [T.StructField("_cl", T.IntegerType())]
+        [T.StructField(l, T.IntegerType()) for l in ls]
         + [T.StructField(x, T.DoubleType()) for x in xs]
-        + [T.StructField("_w", T.LongType()), T.StructField("_rcl", T.IntegerType()),
+        + [T.StructField("_w", T.LongType()), T.StructField("_j", T.IntegerType()),
+           T.StructField("_rcl", T.IntegerType()),
            T.StructField("_dsum", T.DoubleType()), T.StructField("_rw", T.LongType())])
 
     def kernel(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
@@ -69,56 +74,73 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, tile_rows: int)
         qx = qp[xs].to_numpy(dtype=np.float64)
         rx = rp[xs].to_numpy(dtype=np.float64)
         sq = np.zeros((qx.shape[0], rx.shape[0]))
-        for j in range(d):
-            diff = qx[:, j, None] - rx[None, :, j]
+        for i in range(d):
+            diff = qx[:, i, None] - rx[None, :, i]
             sq += diff * diff
         dist = np.sqrt(sq)
-        rcl = rp["_cl"].to_numpy()
         rw = rp["_w"].to_numpy(dtype=np.float64)
+        base = qp[[*ls, *xs, "_w"]]
         parts = []
-        for c in np.unique(rcl):
-            mask = rcl == c
-            part = qp[["_cl", *xs, "_w"]].copy()
-            part["_rcl"] = int(c)
-            part["_dsum"] = dist[:, mask] @ rw[mask]
-            part["_rw"] = int(rw[mask].sum())
-            parts.append(part)
+        for j, lab in enumerate(ls):
+            rcl = rp[lab].to_numpy()
+            for c in np.unique(rcl):
+                mask = rcl == c
+                part = base.copy()
+                part["_j"] = j
+                part["_rcl"] = int(c)
+                part["_dsum"] = dist[:, mask] @ rw[mask]
+                part["_rw"] = int(rw[mask].sum())
+                parts.append(part)
         return pd.concat(parts, ignore_index=True)
 
     sums = (q.groupBy("_qt", "_rt").cogroup(r.groupBy("_qt", "_rt"))
             .applyInPandas(kernel, out_schema))
-    return (sums.groupBy("_cl", *xs, "_w", "_rcl")
+    return (sums.groupBy(*ls, *xs, "_w", "_j", "_rcl")
             .agg(F.sum("_dsum").alias("_dsum"), F.sum("_rw").alias("_rw")))
 
 
-def _score(sums: DataFrame, xs) -> DataFrame:
-    """Mean silhouette from per-(point, cluster) sums; s = 0 for singletons or max(a, b) = 0."""
-    per_point = sums.groupBy("_cl", *xs, "_w").agg(
-        F.max(F.when(F.col("_rcl") == F.col("_cl"), F.col("_dsum"))).alias("_own_sum"),
-        F.max(F.when(F.col("_rcl") == F.col("_cl"), F.col("_rw"))).alias("_own_n"),
-        F.min(F.when(F.col("_rcl") != F.col("_cl"), F.col("_dsum") / F.col("_rw"))).alias("_b"),
+def _scores(sums: DataFrame, d: int, m: int) -> dict:
+    """{labelling j: (mean silhouette, points scored, more than one cluster?)}."""
+    xs = [f"_x{i}" for i in range(d)]
+    ls = [f"_l{j}" for j in range(m)]
+    own_label = F.element_at(F.array(*[F.col(l) for l in ls]), F.col("_j") + 1)
+    sums = sums.withColumn("_own", own_label)
+    per_point = sums.groupBy(*ls, *xs, "_w", "_j").agg(
+        F.max(F.when(F.col("_rcl") == F.col("_own"), F.col("_dsum"))).alias("_own_sum"),
+        F.max(F.when(F.col("_rcl") == F.col("_own"), F.col("_rw"))).alias("_own_n"),
+        F.min(F.when(F.col("_rcl") != F.col("_own"), F.col("_dsum") / F.col("_rw"))).alias("_b"),
     )
     a = F.col("_own_sum") / (F.col("_own_n") - 1)
     b = F.col("_b")
     s = (F.when((F.col("_own_n") <= 1) | b.isNull(), F.lit(0.0))
          .when(F.greatest(a, b) == 0, F.lit(0.0))
          .otherwise((b - a) / F.greatest(a, b)))
-    return per_point.agg(
+    rows = per_point.groupBy("_j").agg(
         (F.sum(s * F.col("_w")) / F.sum("_w")).alias("score"),
-        F.sum("_w").alias("sample_size"),
-        F.max(b.isNotNull().cast("int")).alias("_two"))
+        F.sum("_w").alias("size"),
+        F.max(b.isNotNull().cast("int")).alias("two")).collect()
+    return {r["_j"]: (r["score"], int(r["size"]), bool(r["two"])) for r in rows}
 
 
-def silhouette_exact(points: DataFrame, cols=SCALED, label: str = "cluster",
-                     tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Exact mean Euclidean silhouette over all points; NULL with fewer than two clusters."""
-    w = _weighted(points, cols, label).persist()
+def silhouette_scores(points: DataFrame, labels, cols=SCALED,
+                      tile_rows: int = TILE_ROWS) -> list:
+    """Exact mean Euclidean silhouette for each label column (None with fewer than two clusters).
+
+    All labellings share one pass of distance blocks.
+    """
+    labels = list(labels)
+    w = _weighted(points, cols, labels).persist()
     try:
-        xs = [f"_x{i}" for i in range(len(cols))]
-        row = _score(_distance_sums(w, w, len(cols), tile_rows), xs).first()
+        res = _scores(_distance_sums(w, w, len(cols), len(labels), tile_rows), len(cols), len(labels))
     finally:
         w.unpersist()
-    score = row["score"] if row["_two"] else None
+    return [res[j][0] if j in res and res[j][2] else None for j in range(len(labels))]
+
+
+def silhouette_exact(points: DataFrame, cols=SCALED, label: str = "cluster",
+                     tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Exact mean Euclidean silhouette over all points; NULL with fewer than two clusters."""
+    score = silhouette_scores(points, [label], cols, tile_rows)[0]
     schema = T.StructType([T.StructField("score", T.DoubleType())])
     return points.sparkSession.createDataFrame([(score,)], schema)
 
@@ -134,15 +156,14 @@ def silhouette_sampled(points: DataFrame, cols=SCALED, label: str = "cluster",
     """
     sample = (points.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key))
               .limit(sample_size))
-    queries = _weighted(sample, cols, label)
-    refs = _weighted(points, cols, label).persist()
+    queries = _weighted(sample, cols, [label])
+    refs = _weighted(points, cols, [label]).persist()
     try:
-        xs = [f"_x{i}" for i in range(len(cols))]
-        row = _score(_distance_sums(queries, refs, len(cols), tile_rows), xs).first()
+        res = _scores(_distance_sums(queries, refs, len(cols), 1, tile_rows), len(cols), 1)
     finally:
         refs.unpersist()
-    score = row["score"] if row["_two"] else None
-    size = int(row["sample_size"] or 0)
+    score, size, two = res.get(0, (None, 0, False))
+    score = score if two else None
     schema = T.StructType([T.StructField("sample_size", T.LongType()),
                            T.StructField("score", T.DoubleType())])
     return points.sparkSession.createDataFrame([(size, score)], schema)

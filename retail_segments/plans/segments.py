@@ -114,16 +114,33 @@ def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("user_id", "cluster", *coords, F.lit(rounds).cast("int").alias("rounds"))
 
 
-def _sweep(pts: Points, ks=SWEEP_KS, seed: int = 42) -> DataFrame:
-    rows = []
+def fit_all(pts: Points, ks=SWEEP_KS, seed: int = 42) -> dict:
+    """One k-means fit per k on the same cached feature vectors: {k: centres}."""
+    vectors = cl.feature_vectors(pts.scaled)
+    try:
+        return {k: cl.fit_kmeans(pts.scaled, k, seed=seed, max_iter=MAX_ITER, vectors=vectors)
+                for k in ks}
+    finally:
+        vectors.unpersist()
+
+
+def _sweep(pts: Points, fits: dict) -> DataFrame:
+    """Inertia, Calinski-Harabasz and exact silhouette for every fitted k.
+
+    All labellings are added to the points as columns and materialised once;
+    one aggregation gives every inertia, two give every Calinski-Harabasz
+    score, and one blocked distance pass gives every silhouette.
+    """
+    ks = sorted(fits)
+    cols = ["user_id", *cl.SCALED]
     for k in ks:
-        centres = cl.fit_kmeans(pts.scaled, k, seed=seed, max_iter=MAX_ITER)
-        assigned = materialize(cl.assign_to_centres(pts.scaled, centres).select(
-            "user_id", "cluster", "sq_distance", *cl.SCALED))
-        inertia = assigned.agg(F.sum("sq_distance")).first()[0]
-        _, ch = cl.calinski_harabasz_score(assigned)
-        silhouette = sil.silhouette_exact(assigned).first()["score"]
-        rows.append((k, float(inertia), ch, silhouette))
+        label, sq = cl.nearest_centre(fits[k])
+        cols += [label.alias(f"c{k}"), sq.alias(f"sq{k}")]
+    labelled = materialize(pts.scaled.select(*cols))
+    inertia = labelled.agg(*[F.sum(f"sq{k}").alias(f"i{k}") for k in ks]).first()
+    ch = cl.calinski_harabasz_scores(labelled, [f"c{k}" for k in ks])
+    silhouettes = sil.silhouette_scores(labelled, [f"c{k}" for k in ks])
+    rows = [(k, float(inertia[f"i{k}"]), ch[i][1], silhouettes[i]) for i, k in enumerate(ks)]
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("inertia", T.DoubleType()),
                            T.StructField("ch", T.DoubleType()), T.StructField("silhouette", T.DoubleType())])
     return pts.scaled.sparkSession.createDataFrame(rows, schema)
@@ -131,7 +148,8 @@ def _sweep(pts: Points, ks=SWEEP_KS, seed: int = 42) -> DataFrame:
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia, Calinski-Harabasz and exact silhouette of a k-means fit for each k in 2..8."""
-    return _sweep(_points(spark, data_dir))
+    pts = _points(spark, data_dir)
+    return _sweep(pts, fit_all(pts))
 
 
 @dataclass
@@ -141,9 +159,10 @@ class FinalModel:
     labelled: DataFrame   # user_id, recency, frequency, avg_spend, scaled..., cluster
 
 
-def _final_model(spark: SparkSession, data_dir: str, k: int = FINAL_K, seed: int = 42) -> FinalModel:
-    pts = _points(spark, data_dir)
-    centres = cl.fit_kmeans(pts.scaled, k, seed=seed, max_iter=MAX_ITER)
+def _final_model(spark: SparkSession, data_dir: str, k: int = FINAL_K, seed: int = 42,
+                 pts: Points | None = None, centres: list | None = None) -> FinalModel:
+    pts = pts or _points(spark, data_dir)
+    centres = centres or cl.fit_kmeans(pts.scaled, k, seed=seed, max_iter=MAX_ITER)
     labelled = materialize(cl.assign_to_centres(pts.scaled, centres))
     return FinalModel(pts, centres, labelled)
 
@@ -165,10 +184,12 @@ def kmeans_segmentation_job(spark: SparkSession, data_dir: str, out_dir: str | N
     the sweep table (overwriting); returns the labelled customers as written.
     """
     out_dir = out_dir or work_dir(spark, "kmeans_segmentation")
-    model = _final_model(spark, data_dir)
+    pts = _points(spark, data_dir)
+    fits = fit_all(pts, sorted(set(SWEEP_KS) | {FINAL_K}))
+    model = _final_model(spark, data_dir, pts=pts, centres=fits[FINAL_K])
     customers = model.labelled.select("user_id", "recency", "frequency", "avg_spend", "cluster")
     paths = write_tables({"customers": customers, "centres": _centre_table(model),
-                          "k_sweep": _sweep(model.points)}, out_dir)
+                          "k_sweep": _sweep(pts, {k: fits[k] for k in SWEEP_KS})}, out_dir)
     return spark.read.parquet(paths["customers"])
 
 
