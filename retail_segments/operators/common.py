@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    Uses a reliable checkpoint in the shared checkpoint folder, so the result
-    survives the loss of an executor and later jobs (edge computation,
-    k-means rounds) reread it instead of recomputing the whole plan.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once, write it as Parquet in the shared folder, and read it back.
+
+    This cuts the lineage: later jobs (edge computation, k-means rounds,
+    metrics) reread a compact columnar table - with column pruning, filter
+    pushdown and real size statistics for adaptive planning - instead of
+    recomputing the plan, and the table survives the loss of any executor.
+    Unlike an RDD checkpoint, the plan is computed exactly once.
     """
-    return df.checkpoint(eager=True)
+    from retail_segments.sources.storage import work_dir
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ratio(num: Column, den: Column) -> Column:
