@@ -93,6 +93,25 @@ def tier_counts(tiers: DataFrame) -> DataFrame:
     return counts.select("level", "tier", "users", share_of_total("users").alias("share"))
 
 
+def tier_counts_by(tiers: DataFrame, group: str) -> DataFrame:
+    """Customers per (group, populated level) and their share of the group's customers.
+
+    The count is a partial aggregation per task; the share window runs over
+    the aggregated table (groups x 8 levels), never over customer rows.
+    """
+    counts = tiers.groupBy(group, "level", "tier").agg(F.count(F.lit(1)).alias("users"))
+    group_total = F.sum("users").over(Window.partitionBy(group))
+    return counts.select(group, "level", "tier", "users",
+                         F.try_divide(F.col("users").cast("double"),
+                                      group_total.cast("double")).alias("share"))
+
+
+def lapsed_customers(tiers: DataFrame, inactive_days: int) -> DataFrame:
+    """Tiered customers whose latest clean purchase is more than ``inactive_days`` old."""
+    return (tiers.where(F.col("recency") > F.lit(inactive_days))
+            .select("user_id", "recency", "frequency", "monetary", "level", "tier"))
+
+
 def top_customers_by_level(tiers: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most valuable customers with their rank.
 

@@ -94,3 +94,43 @@ def unmatched_product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
                      F.max("d").alias("last_day")))
     catalogue = products.select("product_no").where(F.col("product_no").isNotNull())
     return per_code.join(catalogue, "product_no", "left_anti")
+
+
+def normalised_country(col: str = "country"):
+    """Country text compared without surrounding spaces or letter case."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def customer_countries(lines: DataFrame) -> DataFrame:
+    """Each customer's country: the one on most of their clean lines.
+
+    Ties go to the alphabetically first normalised name.  Lines are first
+    counted per (customer, country) - a map-side partial aggregation - and
+    the pick is a min over a (-lines, country) struct, so no customer's lines
+    are ever gathered into one group.
+    """
+    per_pair = (lines.where(clean_line_condition())
+                .groupBy("user_id", normalised_country().alias("country"))
+                .agg(F.count(F.lit(1)).alias("lines")))
+    best = F.min(F.struct((-F.col("lines")).alias("neg_lines"), F.col("country").alias("country")))
+    return per_pair.groupBy("user_id").agg(best["country"].alias("country"))
+
+
+def product_repurchase_rate(lines: DataFrame) -> DataFrame:
+    """Per product: customers who bought it, those who bought it in more than one
+    transaction, and the repeat share.
+
+    Clean lines only.  Two aggregations: distinct transactions per
+    (product, customer), then per product.  A best seller spreads over its
+    many customers in the first and is combined map-side in the second.
+    """
+    per_buyer = (lines.where(clean_line_condition())
+                 .groupBy("product_no", "user_id")
+                 .agg(F.count_distinct("transaction_no").alias("transactions")))
+    per_product = per_buyer.groupBy("product_no").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("transactions") > 1).alias("repeat_buyers"))
+    return per_product.select(
+        "product_no", "buyers", "repeat_buyers",
+        F.try_divide(F.col("repeat_buyers").cast("double"),
+                     F.col("buyers").cast("double")).alias("repurchase_rate"))

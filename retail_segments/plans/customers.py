@@ -96,6 +96,31 @@ def top_customers_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.top_customers_by_level(_tiers(spark, data_dir), 100)
 
 
+def lapsed_customers(spark: SparkSession, data_dir: str, inactive_days: int = 90) -> DataFrame:
+    """Customers with no clean purchase in the last ``inactive_days`` days, with their tier.
+
+    A win-back list: recency is measured to the scoring day, so 90 means no
+    clean line since 2020-09-11.
+    """
+    return rfm_ops.lapsed_customers(_tiers(spark, data_dir), inactive_days)
+
+
+def country_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per country and value tier, with the share of the country's customers.
+
+    A customer belongs to the country on most of their clean lines; country
+    text is compared without surrounding spaces or letter case.
+    """
+    countries = sales_ops.customer_countries(read_retail_lines(spark, data_dir))
+    tiers = _tiers(spark, data_dir).select("user_id", "level", "tier")
+    return rfm_ops.tier_counts_by(tiers.join(countries, "user_id"), "country")
+
+
+def product_repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product code: buyers, buyers in more than one transaction, and their share."""
+    return sales_ops.product_repurchase_rate(read_retail_lines(spark, data_dir))
+
+
 def rfm_tiering_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, score and tier every customer; write customers and tier counts.
 

@@ -121,3 +121,52 @@ SELECT l.product_no, CAST(count(*) AS BIGINT) AS lines,
 FROM retail_lines l
 WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_no = l.product_no)
 GROUP BY l.product_no"""
+
+LAPSED_CUSTOMERS_SQL = "WITH " + _LEVELS + """
+SELECT user_id, recency, frequency, monetary, level, tier FROM named WHERE recency > 90"""
+
+# Country per customer: most clean lines, ties to the first normalised name.
+COUNTRY_TIER_COUNTS_SQL = "WITH " + _LEVELS + """,
+by_country AS (
+  SELECT user_id, lower(trim(country)) AS country, count(*) AS lines
+  FROM retail_lines
+  WHERE transaction_no IS NOT NULL AND transaction_date IS NOT NULL AND product_no IS NOT NULL
+    AND product_name IS NOT NULL AND quan IS NOT NULL AND item_price IS NOT NULL
+    AND user_id IS NOT NULL AND country IS NOT NULL
+    AND quan > 0 AND item_price > 0
+    AND regexp_full_match(transaction_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}')
+    AND try_strptime(transaction_date, '%Y/%m/%d') IS NOT NULL
+  GROUP BY 1, 2
+),
+home AS (
+  SELECT user_id, country FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY lines DESC, country) AS rn
+    FROM by_country) WHERE rn = 1
+),
+counted AS (
+  SELECT h.country, n.level, n.tier, CAST(count(*) AS BIGINT) AS users
+  FROM named n JOIN home h USING (user_id)
+  GROUP BY 1, 2, 3
+)
+SELECT country, level, tier, users,
+       users / sum(users) OVER (PARTITION BY country) AS share
+FROM counted"""
+
+PRODUCT_REPURCHASE_RATE_SQL = """
+WITH clean AS (
+  SELECT * FROM retail_lines
+  WHERE transaction_no IS NOT NULL AND transaction_date IS NOT NULL AND product_no IS NOT NULL
+    AND product_name IS NOT NULL AND quan IS NOT NULL AND item_price IS NOT NULL
+    AND user_id IS NOT NULL AND country IS NOT NULL
+    AND quan > 0 AND item_price > 0
+    AND regexp_full_match(transaction_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}')
+    AND try_strptime(transaction_date, '%Y/%m/%d') IS NOT NULL
+),
+per_buyer AS (
+  SELECT product_no, user_id, count(DISTINCT transaction_no) AS transactions
+  FROM clean GROUP BY 1, 2
+)
+SELECT product_no, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE transactions > 1) AS BIGINT) AS repeat_buyers,
+       count(*) FILTER (WHERE transactions > 1) / count(*) AS repurchase_rate
+FROM per_buyer GROUP BY product_no"""

@@ -17,6 +17,9 @@ CASES = [
     ("tier_counts", customers_sql.TIER_COUNTS_SQL),
     ("top_customers_by_level", customers_sql.TOP_CUSTOMERS_BY_LEVEL_SQL),
     ("unmatched_product_lines", customers_sql.UNMATCHED_PRODUCT_LINES_SQL),
+    ("lapsed_customers", customers_sql.LAPSED_CUSTOMERS_SQL),
+    ("country_tier_counts", customers_sql.COUNTRY_TIER_COUNTS_SQL),
+    ("product_repurchase_rate", customers_sql.PRODUCT_REPURCHASE_RATE_SQL),
 ]
 
 
