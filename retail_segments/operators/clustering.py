@@ -54,27 +54,35 @@ def unscale(value: float, lo, hi) -> float:
 
 # ------------------------------------------------------- nearest centres
 
+def _double(v) -> str:
+    """A SQL double literal that round-trips the Python float exactly."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def _squared_distance_sql(centre, cols) -> str:
+    return " + ".join(f"(`{c}` - {_double(v)}) * (`{c}` - {_double(v)})" for c, v in zip(cols, centre))
+
+
 def squared_distances(centres, cols=SCALED) -> list[Column]:
-    """Squared Euclidean distance of each row to each centre."""
-    out = []
-    for centre in centres:
-        terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
-                 for c, v in zip(cols, centre)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        out.append(total)
-    return out
+    """Squared Euclidean distance of each row to each centre.
+
+    Written as one SQL expression per centre: a single parse on the JVM
+    instead of dozens of per-operator calls, which matters when k-means
+    rounds rebuild the expressions for every new set of centres.
+    """
+    return [F.expr(_squared_distance_sql(centre, cols)) for centre in centres]
 
 
 def nearest_centre(centres, cols=SCALED) -> tuple[Column, Column]:
-    """(cluster id, squared distance) of the nearest centre; ties go to the lower id."""
-    d = squared_distances(centres, cols)
-    best = F.least(*d) if len(d) > 1 else d[0]
-    label = None
-    for i, di in enumerate(d):
-        label = F.when(di == best, F.lit(i)) if label is None else label.when(di == best, F.lit(i))
-    return label.cast("int"), best
+    """(cluster id, squared distance) of the nearest centre; ties go to the lower id.
+
+    The minimum is taken over (distance, id) structs, so each distance is
+    evaluated once and equal distances resolve to the smaller id.
+    """
+    parts = [f"named_struct('d', {_squared_distance_sql(c, cols)}, 'i', {i})"
+             for i, c in enumerate(centres)]
+    best = F.expr(f"least({', '.join(parts)})") if len(parts) > 1 else F.expr(parts[0])
+    return best["i"].cast("int"), best["d"]
 
 
 def assign_to_centres(points: DataFrame, centres, cols=SCALED) -> DataFrame:
@@ -194,15 +202,26 @@ def kmeans_rounds(points: DataFrame, start, cols=SCALED, max_rounds: int = 500):
     while True:
         rounds += 1
         label, _ = nearest_centre(centres, cols)
-        aggs = [F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in cols]]
+        labelled = points.select(label.alias("_c"), *cols)
         if previous is not None:
             old_label, _ = nearest_centre(previous, cols)
-            aggs.append(F.count_if(old_label != label).alias("_changed"))
-        rows = points.groupBy(label.alias("_c")).agg(*aggs).collect()
-        changed = sum(r["_changed"] for r in rows) if previous is not None else None
+            labelled = labelled.withColumn("_changed", old_label != F.col("_c"))
+        # One row of k x (1 + d) conditional sums: a map-side partial aggregate
+        # per task and no shuffle keyed by cluster.
+        aggs = []
+        for i in range(len(centres)):
+            aggs.append(F.expr(f"count_if(_c = {i}) AS _n{i}"))
+            aggs += [F.expr(f"sum(CASE WHEN _c = {i} THEN `{c}` END) AS _s{i}_{j}")
+                     for j, c in enumerate(cols)]
+        if previous is not None:
+            aggs.append(F.expr("count_if(_changed) AS _changed"))
+        row = labelled.agg(*aggs).first()
+        changed = row["_changed"] if previous is not None else None
         moved = list(centres)
-        for r in rows:
-            moved[r["_c"]] = tuple(r[c] / r["_n"] for c in cols)
+        for i in range(len(centres)):
+            n = row[f"_n{i}"]
+            if n:
+                moved[i] = tuple(row[f"_s{i}_{j}"] / n for j in range(len(cols)))
         if changed == 0 or rounds >= max_rounds:
             return centres, moved, rounds
         previous, centres = centres, moved
