@@ -79,19 +79,19 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, tile_row
             sq += diff * diff
         dist = np.sqrt(sq)
         rw = rp["_w"].to_numpy(dtype=np.float64)
-        base = qp[[*ls, *xs, "_w"]]
-        parts = []
-        for j, lab in enumerate(ls):
-            rcl = rp[lab].to_numpy()
-            for c in np.unique(rcl):
-                mask = rcl == c
-                part = base.copy()
-                part["_j"] = j
-                part["_rcl"] = int(c)
-                part["_dsum"] = dist[:, mask] @ rw[mask]
-                part["_rw"] = int(rw[mask].sum())
-                parts.append(part)
-        return pd.concat(parts, ignore_index=True)
+        # One weighted one-hot column per (labelling, reference cluster), so a
+        # single matrix product gives every per-cluster distance sum.
+        blocks = [(j, c, rp[lab].to_numpy() == c)
+                  for j, lab in enumerate(ls) for c in np.unique(rp[lab].to_numpy())]
+        onehot = np.stack([np.where(mask, rw, 0.0) for _, _, mask in blocks], axis=1)
+        dsum = dist @ onehot
+        n_q, n_b = qx.shape[0], len(blocks)
+        out = qp[[*ls, *xs, "_w"]].iloc[np.repeat(np.arange(n_q), n_b)].reset_index(drop=True)
+        out["_j"] = np.tile(np.array([b[0] for b in blocks], dtype=np.int32), n_q)
+        out["_rcl"] = np.tile(np.array([b[1] for b in blocks], dtype=np.int32), n_q)
+        out["_dsum"] = dsum.reshape(-1)
+        out["_rw"] = np.tile(onehot.sum(axis=0).round().astype(np.int64), n_q)
+        return out
 
     sums = (q.groupBy("_qt", "_rt").cogroup(r.groupBy("_qt", "_rt"))
             .applyInPandas(kernel, out_schema))
