@@ -215,7 +215,9 @@ def tier_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.histograms(cluster_features(spark, data_dir), list(cl.FEATURES))
+    # limits, quartiles and bin counts each reread the features: compute them once
+    features = materialize(cluster_features(spark, data_dir))
+    return dist.histograms(features, list(cl.FEATURES))
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:

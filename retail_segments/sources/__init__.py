@@ -14,6 +14,7 @@ from retail_segments.sources.tables import (
     read_products,
     read_behavior_codes,
     read_sales_lines,
+    normalize_columns,
 )
 from retail_segments.sources.storage import work_dir, write_tables
 
@@ -29,6 +30,7 @@ __all__ = [
     "read_products",
     "read_behavior_codes",
     "read_sales_lines",
+    "normalize_columns",
     "work_dir",
     "write_tables",
 ]

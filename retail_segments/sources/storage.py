@@ -40,6 +40,10 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
     for name, df in tables.items():
         target = f"{path.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            # keep text exactly as it is: a header, and no trimming of spaces
+            writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                      .option("ignoreTrailingWhiteSpace", "false"))
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)

@@ -34,16 +34,27 @@ def read_behavior_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "behavior_codes")
 
 
+def normalize_columns(df: DataFrame, mapping: dict) -> DataFrame:
+    """Rename columns by ``{source name: our name}``; unmapped columns pass through.
+
+    A metadata-only projection: nothing is recomputed or moved.
+    """
+    present = {k: v for k, v in mapping.items() if k in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
 def read_sales_lines(spark: SparkSession, path: str, fmt: str = "parquet",
                      schema: T.StructType = RETAIL_LINES_SCHEMA,
-                     options: dict | None = None) -> DataFrame:
+                     options: dict | None = None, columns: dict | None = None) -> DataFrame:
     """Load sales lines from splittable files (Parquet, ORC, CSV, JSON) with a declared schema.
 
     CSV is read with a header by default; every format is split across tasks
-    by Spark's file source, so the load scales with the cluster.
+    by Spark's file source, so the load scales with the cluster.  When the
+    files use other column names, pass ``columns`` as {source name: our name}
+    and a ``schema`` written with the source names.
     """
     reader = spark.read.schema(schema).format(fmt)
     opts = dict(options or {})
     if fmt == "csv":
         opts.setdefault("header", "true")
-    return reader.options(**opts).load(path)
+    return normalize_columns(reader.options(**opts).load(path), columns or {})

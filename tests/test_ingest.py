@@ -38,3 +38,24 @@ def test_dedup_is_idempotent(spark):
     once = dedup_redeliveries(read_user_actions(spark, data_dir("odd")))
     twice = dedup_redeliveries(once)
     assert once.count() == twice.count() == once.select(*once.columns[:-1]).distinct().count()
+
+
+def test_sales_lines_round_trip_through_renamed_csv(spark):
+    """Lines written as CSV under other column names read back equal to the source."""
+    from pyspark.sql import types as T
+
+    from retail_segments.sources.schemas import RETAIL_LINES_SCHEMA
+    from retail_segments.sources.storage import work_dir, write_tables
+    from retail_segments.sources.tables import read_sales_lines
+
+    lines = read_retail_lines(spark, data_dir("odd"))
+    source_names = {c: f"src_{c}" for c in lines.columns}
+    out = work_dir(spark, "csv_round_trip")
+    paths = write_tables({"lines": lines.withColumnsRenamed(source_names)}, out, fmt="csv")
+    source_schema = T.StructType([T.StructField(source_names[f.name], f.dataType)
+                                  for f in RETAIL_LINES_SCHEMA.fields])
+    back = read_sales_lines(spark, paths["lines"], fmt="csv", schema=source_schema,
+                            options={"header": "true", "emptyValue": ""},
+                            columns={v: k for k, v in source_names.items()})
+    assert back.columns == lines.columns
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
