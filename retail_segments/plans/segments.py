@@ -194,13 +194,18 @@ def kmeans_segmentation_job(spark: SparkSession, data_dir: str, out_dir: str | N
     Writes the labelled customers, the centre table with member counts and
     the sweep table (overwriting); returns the labelled customers as written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     out_dir = out_dir or work_dir(spark, "kmeans_segmentation")
     pts = _points(spark, data_dir)
     fits = fit_all(pts, sorted(set(SWEEP_KS) | {FINAL_K}))
-    model = _final_model(spark, data_dir, pts=pts, centres=fits[FINAL_K])
-    customers = model.labelled.select("user_id", "recency", "frequency", "avg_spend", "cluster")
-    paths = write_tables({"customers": customers, "centres": _centre_table(model),
-                          "k_sweep": _sweep(pts, {k: fits[k] for k in SWEEP_KS})}, out_dir)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # the sweep's quality scores run while the final model is labelled and written
+        sweep = pool.submit(_sweep, pts, {k: fits[k] for k in SWEEP_KS})
+        model = _final_model(spark, data_dir, pts=pts, centres=fits[FINAL_K])
+        customers = model.labelled.select("user_id", "recency", "frequency", "avg_spend", "cluster")
+        paths = write_tables({"customers": customers, "centres": _centre_table(model)}, out_dir)
+        paths.update(write_tables({"k_sweep": sweep.result()}, out_dir))
     return spark.read.parquet(paths["customers"])
 
 

@@ -34,10 +34,13 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
     """Write named result tables side by side, one folder per table, overwriting.
 
     Returns the folder of each table.  Overwrite makes a rerun with the same
-    input leave the same tables.
+    input leave the same tables.  The tables are independent, so their jobs
+    are submitted together from driver threads and share the executors; a
+    small table's last stage no longer waits for a big table's.
     """
-    out = {}
-    for name, df in tables.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str, df: DataFrame) -> str:
         target = f"{path.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
@@ -48,5 +51,10 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
         if cols:
             writer = writer.partitionBy(*cols)
         writer.save(target)
-        out[name] = target
-    return out
+        return target
+
+    if len(tables) <= 1:
+        return {name: write(name, df) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
