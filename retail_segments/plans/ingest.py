@@ -12,7 +12,7 @@ from retail_segments.operators.quality import (action_quality_report as _action_
                                                null_profile,
                                                retail_line_quality_report as _line_quality)
 from retail_segments.sources.ingest import split_actions, split_lines
-from retail_segments.sources.storage import work_dir
+from retail_segments.sources.storage import work_dir, write_tables
 from retail_segments.sources.tables import read_retail_lines, read_user_actions
 
 CLEAN_ACTIONS_SCHEMA = T.StructType([
@@ -44,18 +44,17 @@ def ingest_user_actions(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or work_dir(spark, "ingest_user_actions")
     valid, quarantine = split_actions(read_user_actions(spark, data_dir))
-    valid.write.mode("overwrite").partitionBy("event_day").parquet(f"{out_dir}/actions")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return read_clean_actions(spark, f"{out_dir}/actions")
+    paths = write_tables({"actions": valid, "quarantine": quarantine}, out_dir,
+                         partition_by={"actions": ["event_day"]})
+    return read_clean_actions(spark, paths["actions"])
 
 
 def ingest_retail_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the sales lines (parsed day, exact amount); unreadable dates go to quarantine."""
     out_dir = out_dir or work_dir(spark, "ingest_retail_lines")
     valid, quarantine = split_lines(read_retail_lines(spark, data_dir))
-    valid.write.mode("overwrite").parquet(f"{out_dir}/lines")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/lines")
+    paths = write_tables({"lines": valid, "quarantine": quarantine}, out_dir)
+    return spark.read.parquet(paths["lines"])
 
 
 def dedup_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
