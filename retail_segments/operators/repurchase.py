@@ -34,6 +34,24 @@ def repurchase_rate(pair_counts: DataFrame) -> DataFrame:
             .withColumn("rate_pct", F.lit(100.0) * ratio(F.col("repeats"), F.col("purchases"))))
 
 
+def category_repurchase_rate(buys: DataFrame, purchase_key: str = "f1",
+                             category: str = "item_category") -> DataFrame:
+    """Per item category: repeats, purchases and the repurchase rate in percent.
+
+    Purchases are counted per (category, user, item) exactly as for the
+    overall rate; buy rows without a category are left out.  Both steps are
+    aggregations with map-side combine, so a best-selling category is summed
+    inside each task before its rows meet.
+    """
+    pairs = (buys.where(F.col(category).isNotNull())
+             .select(category, "user_id", "item_id", purchase_key).distinct()
+             .groupBy(category, "user_id", "item_id").agg(F.count(F.lit(1)).alias("purchases")))
+    return (pairs.groupBy(F.col(category).alias("category")).agg(
+                F.sum(F.col("purchases") - 1).cast("bigint").alias("repeats"),
+                F.sum("purchases").cast("bigint").alias("purchases"))
+            .withColumn("rate_pct", F.lit(100.0) * ratio(F.col("repeats"), F.col("purchases"))))
+
+
 def repeat_purchase_pairs(pair_counts: DataFrame) -> DataFrame:
     """Pairs bought more than once with their number of repeat purchases."""
     return (pair_counts.where(F.col("purchases") >= 2)

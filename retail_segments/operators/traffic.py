@@ -59,6 +59,20 @@ def hourly_traffic(usable: DataFrame) -> DataFrame:
             .groupBy("hour_ts").agg(F.sum("rows").alias("pv"), F.count(F.lit(1)).alias("uv")))
 
 
+def hour_of_day_traffic(usable: DataFrame, buy: str = BUY) -> DataFrame:
+    """Activity by hour of the day (0-23), pooled over all days.
+
+    pv: rows logged in that hour of any day; uv: distinct users active in
+    that hour on at least one day; buyers: distinct users who bought in it.
+    One (hour, user) aggregation feeds all three, combined map-side first.
+    """
+    per_user = usable.groupBy(F.hour("event_ts").alias("hour"), "user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(_is(buy).cast("int")).alias("bought"))
+    return per_user.groupBy("hour").agg(
+        F.sum("rows").alias("pv"), F.count(F.lit(1)).alias("uv"),
+        F.sum("bought").cast("bigint").alias("buyers"))
+
+
 def period_traffic(usable: DataFrame, start_day: _dt.date, end_day: _dt.date) -> DataFrame:
     """Total pv and uv over an inclusive day range (one row, zeros when empty)."""
     in_range = usable.where(F.col("day").between(F.lit(start_day), F.lit(end_day)))

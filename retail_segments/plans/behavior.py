@@ -62,6 +62,11 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_ops.hourly_traffic(_usable(spark, data_dir))
 
 
+def hour_of_day_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views, visitors and buyers by hour of the day over the whole log."""
+    return traffic_ops.hour_of_day_traffic(_usable(spark, data_dir))
+
+
 def period_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_ops.period_traffic(_usable(spark, data_dir), PERIOD_START, PERIOD_END)
 
@@ -86,6 +91,11 @@ def repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_ops.repurchase_rate(rep_ops.item_purchase_counts(_buys(spark, data_dir)))
 
 
+def category_repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repurchase rate of each item category (purchases by order reference)."""
+    return rep_ops.category_repurchase_rate(_buys(spark, data_dir))
+
+
 def repurchase_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_ops.repurchase_rate(rep_ops.item_purchase_days(_buys(spark, data_dir)))
 

@@ -185,3 +185,20 @@ SELECT day, CAST(count(*) AS BIGINT) AS pv, CAST(count(DISTINCT user_id) AS BIGI
        count(DISTINCT CASE WHEN behavior_type = '4' THEN user_id END)
          / NULLIF(count(DISTINCT CASE WHEN behavior_type IS NOT NULL THEN user_id END), 0) AS paying_rate
 FROM usable GROUP BY day"""
+
+HOUR_OF_DAY_TRAFFIC_SQL = "WITH " + _USABLE + """
+SELECT CAST(hour(event_ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS pv,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS uv,
+       CAST(count(DISTINCT CASE WHEN behavior_type = '4' THEN user_id END) AS BIGINT) AS buyers
+FROM usable GROUP BY 1"""
+
+CATEGORY_REPURCHASE_RATE_SQL = "WITH " + _USABLE + """,
+cat_pairs AS (
+  SELECT item_category, user_id, item_id,
+         count(DISTINCT f1) + max(CASE WHEN f1 IS NULL THEN 1 ELSE 0 END) AS purchases
+  FROM buys WHERE item_category IS NOT NULL GROUP BY item_category, user_id, item_id
+)
+SELECT item_category AS category, CAST(sum(purchases - 1) AS BIGINT) AS repeats,
+       CAST(sum(purchases) AS BIGINT) AS purchases,
+       100.0 * sum(purchases - 1) / sum(purchases) AS rate_pct
+FROM cat_pairs GROUP BY item_category"""

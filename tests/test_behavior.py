@@ -10,7 +10,8 @@ NAMES = [
     "repurchase_distribution", "repurchase_rate_by_day", "purchase_days", "purchase_gaps",
     "purchase_gap_distribution", "behavior_totals", "conversion_funnel", "daily_funnel",
     "category_funnel", "buyer_recency", "buyer_frequency", "last_purchase_time", "rf_features",
-    "rf_segments", "rf_segment_shares", "behavior_analytics_job",
+    "rf_segments", "rf_segment_shares", "behavior_analytics_job", "hour_of_day_traffic",
+    "category_repurchase_rate",
 ]
 
 
