@@ -7,10 +7,10 @@ decomposition removes.  It is organised as a blocked computation:
 * identical points of a cluster are merged into one weighted point;
 * query and reference points are hashed into tiles of at most ``tile_rows``;
 * each (query tile, reference tile) pair is one Spark group handled by a
-  vectorised NumPy kernel that emits only per-(query point, cluster) distance
-  sums - never individual pairs;
+  vectorised NumPy kernel that emits one row per query point holding its
+  distance sum to every cluster of every labelling - never individual pairs;
 * the sums are reduced per point by a normal aggregation, and the per-point
-  scores by another.
+  scores of all labellings by a single global aggregation.
 
 Every group is bounded by the tile size whatever the data, so no task holds
 more than two tiles.  The sampled variant scores a fixed-size sample of
@@ -31,25 +31,47 @@ from pyspark.sql import types as T
 from retail_segments.operators.clustering import SCALED
 
 TILE_ROWS = 2048
+# Distance-sum columns per pass; labellings with more clusters in total are
+# scored in several passes.
+MAX_BLOCKS = 256
 _NUMPY_TYPES = {T.IntegerType: "int32", T.LongType: "int64", T.DoubleType: "float64"}
 
 
 def _weighted(points: DataFrame, cols, labels) -> DataFrame:
     """Merge identical (labels, coordinates) rows into one row with a weight."""
-    return (points.groupBy(*[F.col(l).alias(f"_l{j}") for j, l in enumerate(labels)],
-                           *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
+    known = F.lit(True)
+    for l in labels:
+        known = known & F.col(l).isNotNull()
+    return (points.where(known)
+            .groupBy(*[F.col(l).alias(f"_l{j}") for j, l in enumerate(labels)],
+                     *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
             .agg(F.count(F.lit(1)).alias("_w")))
 
 
-def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, tile_rows: int) -> DataFrame:
-    """Per (query point, labelling j, reference cluster): weighted distance sum and weight.
+def _cluster_sizes(refs: DataFrame, m: int) -> list:
+    """[(labelling j, cluster, total weight)] for every non-empty cluster (k rows per labelling)."""
+    stacked = refs.select(F.inline(F.array(*[
+        F.struct(F.lit(j).alias("_j"), F.col(f"_l{j}").cast("long").alias("_c"), F.col("_w").alias("_w"))
+        for j in range(m)])))
+    rows = stacked.groupBy("_j", "_c").agg(F.sum("_w").alias("_n")).collect()
+    return sorted((r["_j"], r["_c"], int(r["_n"])) for r in rows)
 
-    ``queries`` and ``refs`` have columns _l0.._l{m-1}, _x0.._x{d-1}, _w.  The
-    distance block of a tile pair is computed once and reused for all m
-    labellings (e.g. the fits for every k of a sweep).
+
+def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks: list,
+                   tile_rows: int) -> DataFrame:
+    """Per query point: the weighted distance sum to each reference cluster, one column each.
+
+    ``queries`` and ``refs`` have columns _l0.._l{m-1}, _x0.._x{d-1}, _w;
+    ``blocks`` lists the (labelling, cluster) pairs, and column _d{b} holds
+    the sum for block b.  Points are hashed into tiles; each (query tile,
+    reference tile) group computes its distance block once, and one matrix
+    product with the weighted one-hot cluster membership gives every sum for
+    every labelling.  A task emits one row per query point of its tile, so
+    the shuffle carries n x (number of tiles) rows whatever the cluster count.
     """
     xs = [f"_x{i}" for i in range(d)]
     ls = [f"_l{j}" for j in range(m)]
+    ds = [f"_d{b}" for b in range(len(blocks))]
     n_q = queries.count()
     n_r = refs.count()
     t_q = max(1, math.ceil(n_q / tile_rows))
@@ -63,9 +85,10 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, tile_row
     out_schema = T.StructType(
         [T.StructField(l, T.IntegerType()) for l in ls]
         + [T.StructField(x, T.DoubleType()) for x in xs]
-        + [T.StructField("_w", T.LongType()), T.StructField("_j", T.IntegerType()),
-           T.StructField("_rcl", T.IntegerType()),
-           T.StructField("_dsum", T.DoubleType()), T.StructField("_rw", T.LongType())])
+        + [T.StructField("_w", T.LongType())]
+        + [T.StructField(c, T.DoubleType()) for c in ds])
+    block_label = [ls[j] for j, _, _ in blocks]
+    block_value = [c for _, c, _ in blocks]
 
     def kernel(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if qp.empty or rp.empty:
@@ -77,63 +100,103 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, tile_row
         for i in range(d):
             diff = qx[:, i, None] - rx[None, :, i]
             sq += diff * diff
-        dist = np.sqrt(sq)
         rw = rp["_w"].to_numpy(dtype=np.float64)
-        # One weighted one-hot column per (labelling, reference cluster), so a
-        # single matrix product gives every per-cluster distance sum.
-        blocks = [(j, c, rp[lab].to_numpy() == c)
-                  for j, lab in enumerate(ls) for c in np.unique(rp[lab].to_numpy())]
-        onehot = np.stack([np.where(mask, rw, 0.0) for _, _, mask in blocks], axis=1)
-        dsum = dist @ onehot
-        n_q, n_b = qx.shape[0], len(blocks)
-        out = qp[[*ls, *xs, "_w"]].iloc[np.repeat(np.arange(n_q), n_b)].reset_index(drop=True)
-        out["_j"] = np.tile(np.array([b[0] for b in blocks], dtype=np.int32), n_q)
-        out["_rcl"] = np.tile(np.array([b[1] for b in blocks], dtype=np.int32), n_q)
-        out["_dsum"] = dsum.reshape(-1)
-        out["_rw"] = np.tile(onehot.sum(axis=0).round().astype(np.int64), n_q)
-        return out
+        labels = {l: rp[l].to_numpy() for l in set(block_label)}
+        onehot = np.empty((rx.shape[0], len(blocks)))
+        for b, (lab, value) in enumerate(zip(block_label, block_value)):
+            onehot[:, b] = np.where(labels[lab] == value, rw, 0.0)
+        dsum = np.sqrt(sq) @ onehot
+        out = qp[[*ls, *xs, "_w"]].reset_index(drop=True)
+        return pd.concat([out, pd.DataFrame(dsum, columns=ds)], axis=1)
 
     sums = (q.groupBy("_qt", "_rt").cogroup(r.groupBy("_qt", "_rt"))
             .applyInPandas(kernel, out_schema))
-    return (sums.groupBy(*ls, *xs, "_w", "_j", "_rcl")
-            .agg(F.sum("_dsum").alias("_dsum"), F.sum("_rw").alias("_rw")))
+    return sums.groupBy(*ls, *xs, "_w").agg(*[F.sum(c).alias(c) for c in ds])
 
 
-def _scores(sums: DataFrame, d: int, m: int) -> dict:
-    """{labelling j: (mean silhouette, points scored, more than one cluster?)}."""
-    xs = [f"_x{i}" for i in range(d)]
-    ls = [f"_l{j}" for j in range(m)]
-    own_label = F.element_at(F.array(*[F.col(l) for l in ls]), F.col("_j") + 1)
-    sums = sums.withColumn("_own", own_label)
-    per_point = sums.groupBy(*ls, *xs, "_w", "_j").agg(
-        F.max(F.when(F.col("_rcl") == F.col("_own"), F.col("_dsum"))).alias("_own_sum"),
-        F.max(F.when(F.col("_rcl") == F.col("_own"), F.col("_rw"))).alias("_own_n"),
-        F.min(F.when(F.col("_rcl") != F.col("_own"), F.col("_dsum") / F.col("_rw"))).alias("_b"),
-    )
-    a = F.col("_own_sum") / (F.col("_own_n") - 1)
-    b = F.col("_b")
-    s = (F.when((F.col("_own_n") <= 1) | b.isNull(), F.lit(0.0))
-         .when(F.greatest(a, b) == 0, F.lit(0.0))
-         .otherwise((b - a) / F.greatest(a, b)))
-    rows = per_point.groupBy("_j").agg(
-        (F.sum(s * F.col("_w")) / F.sum("_w")).alias("score"),
-        F.sum("_w").alias("size"),
-        F.max(b.isNotNull().cast("int")).alias("two")).collect()
-    return {r["_j"]: (r["score"], int(r["size"]), bool(r["two"])) for r in rows}
+def _scores(sums: DataFrame, m: int, blocks: list) -> dict:
+    """{labelling j: (mean silhouette, points scored, more than one cluster?)} in one aggregation."""
+    aggs = []
+    for j in range(m):
+        label = F.col(f"_l{j}")
+        own_sum = own_n = None
+        others = []
+        for b, (jj, c, n) in enumerate(blocks):
+            if jj != j:
+                continue
+            mine = label == F.lit(c)
+            own_sum = (F.when(mine, F.col(f"_d{b}")) if own_sum is None
+                       else own_sum.when(mine, F.col(f"_d{b}")))
+            own_n = F.when(mine, F.lit(n)) if own_n is None else own_n.when(mine, F.lit(n))
+            others.append(F.when(~mine, F.col(f"_d{b}") / F.lit(float(n))))
+        if own_sum is None:
+            aggs += [F.lit(None).cast("double").alias(f"s{j}"), F.lit(0).alias(f"n{j}"),
+                     F.lit(False).alias(f"two{j}")]
+            continue
+        b_val = F.least(*others) if len(others) > 1 else others[0]
+        a_val = F.try_divide(own_sum, (own_n - 1).cast("double"))
+        top = F.greatest(a_val, b_val)
+        s = (F.when((own_n <= 1) | b_val.isNull(), F.lit(0.0))
+             .when(top == 0, F.lit(0.0))
+             .otherwise(F.try_divide(b_val - a_val, top)))
+        aggs += [F.try_divide(F.sum(s * F.col("_w")), F.sum("_w").cast("double")).alias(f"s{j}"),
+                 F.sum("_w").alias(f"n{j}"),
+                 F.coalesce(F.max(b_val.isNotNull()), F.lit(False)).alias(f"two{j}")]
+    row = sums.agg(*aggs).first()
+    return {j: (row[f"s{j}"], int(row[f"n{j}"] or 0), bool(row[f"two{j}"])) for j in range(m)}
+
+
+def _chunks(labels: list, sizes_per_label: list) -> list:
+    """Consecutive groups of labelling indices whose clusters fit in one pass."""
+    chunks, current, width = [], [], 0
+    for j in range(len(labels)):
+        k = sizes_per_label[j]
+        if current and width + k > MAX_BLOCKS:
+            chunks.append(current)
+            current, width = [], 0
+        current.append(j)
+        width += k
+    if current:
+        chunks.append(current)
+    return chunks
+
+
+def _score_labellings(queries_of, ref_points: DataFrame, cols, labels, tile_rows) -> dict:
+    """Exact scores per labelling index against every point of ``ref_points``.
+
+    ``queries_of(labels)`` builds the weighted query points (None: the
+    reference points themselves).  The cluster sizes of all labellings come
+    from one aggregation; if together they exceed ``MAX_BLOCKS`` clusters the
+    labellings are scored in several passes.
+    """
+    labels = list(labels)
+    refs = _weighted(ref_points, cols, labels).persist()
+    try:
+        sizes = _cluster_sizes(refs, len(labels))
+        if len(sizes) <= MAX_BLOCKS or len(labels) == 1:
+            queries = refs if queries_of is None else queries_of(labels)
+            sums = _distance_sums(queries, refs, len(cols), len(labels), sizes, tile_rows)
+            return _scores(sums, len(labels), sizes)
+    finally:
+        refs.unpersist()
+    per_label = [sum(1 for j, _, _ in sizes if j == i) for i in range(len(labels))]
+    result = {}
+    for chunk in _chunks(labels, per_label):
+        sub = [labels[j] for j in chunk]
+        result.update({chunk[local]: score for local, score in
+                       _score_labellings(queries_of, ref_points, cols, sub, tile_rows).items()})
+    return result
 
 
 def silhouette_scores(points: DataFrame, labels, cols=SCALED,
                       tile_rows: int = TILE_ROWS) -> list:
     """Exact mean Euclidean silhouette for each label column (None with fewer than two clusters).
 
-    All labellings share one pass of distance blocks.
+    All labellings share one pass of distance blocks (several passes only
+    when they hold more than ``MAX_BLOCKS`` clusters together).
     """
     labels = list(labels)
-    w = _weighted(points, cols, labels).persist()
-    try:
-        res = _scores(_distance_sums(w, w, len(cols), len(labels), tile_rows), len(cols), len(labels))
-    finally:
-        w.unpersist()
+    res = _score_labellings(None, points, cols, labels, tile_rows)
     return [res[j][0] if j in res and res[j][2] else None for j in range(len(labels))]
 
 
@@ -156,12 +219,8 @@ def silhouette_sampled(points: DataFrame, cols=SCALED, label: str = "cluster",
     """
     sample = (points.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key))
               .limit(sample_size))
-    queries = _weighted(sample, cols, [label])
-    refs = _weighted(points, cols, [label]).persist()
-    try:
-        res = _scores(_distance_sums(queries, refs, len(cols), 1, tile_rows), len(cols), 1)
-    finally:
-        refs.unpersist()
+    res = _score_labellings(lambda sub: _weighted(sample, cols, sub), points, cols, [label],
+                            tile_rows)
     score, size, two = res.get(0, (None, 0, False))
     score = score if two else None
     schema = T.StructType([T.StructField("sample_size", T.LongType()),

@@ -57,6 +57,31 @@ def test_silhouette_small_tiles_equal_one_tile(spark):
     assert many == pytest.approx(one, abs=1e-9)
 
 
+def test_silhouette_of_many_labellings_in_several_passes(spark, monkeypatch):
+    """Labellings split over several passes score the same as in one pass, and match brute force."""
+    rng = np.random.default_rng(5)
+    rows = [(i, float(rng.random()), float(rng.random()), int(rng.integers(0, 2)),
+             int(rng.integers(0, 3)), int(rng.integers(0, 4))) for i in range(200)]
+    rows += [rows[0], rows[1]]  # repeated points merge into weights
+    pts = spark.createDataFrame(rows, "user_id long, a double, b double, c2 int, c3 int, c4 int")
+    labels = ["c2", "c3", "c4"]
+    one = sil.silhouette_scores(pts, labels, cols=("a", "b"))
+    monkeypatch.setattr(sil, "MAX_BLOCKS", 4)
+    split = sil.silhouette_scores(pts, labels, cols=("a", "b"), tile_rows=32)
+    xy = np.array([(r[1], r[2]) for r in rows])
+    d = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(-1))
+    for j, got_one, got_split in zip(range(3, 6), one, split):
+        lab = np.array([r[j] for r in rows])
+        s = []
+        for i in range(len(rows)):
+            own = lab == lab[i]
+            a = d[i, own].sum() / (own.sum() - 1)
+            b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
+            s.append((b - a) / max(a, b))
+        assert got_one == pytest.approx(float(np.mean(s)), abs=1e-9)
+        assert got_split == pytest.approx(got_one, abs=1e-9)
+
+
 def test_single_cluster_has_null_scores(spark):
     pts = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0)], "user_id long, x double, cluster int")
     assert sil.silhouette_exact(pts, cols=("x",)).first()["score"] is None
