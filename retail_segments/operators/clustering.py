@@ -108,6 +108,15 @@ def cluster_means(assigned: DataFrame, cols=SCALED, label: str = "cluster") -> l
     return sorted((r[label], r["_n"], tuple(r[c] for c in cols)) for r in rows)
 
 
+def _within_sum(label: str, means, cols) -> Column:
+    """Sum over points of the squared distance to their own cluster's mean, as one SQL expression."""
+    if not means:
+        return F.sum(F.lit(0.0))
+    branches = " ".join(f"WHEN `{label}` = {int(cl)} THEN {_squared_distance_sql(centre, cols)}"
+                        for cl, _, centre in means)
+    return F.expr(f"sum(CASE {branches} END)")
+
+
 def calinski_harabasz_score(assigned: DataFrame, cols=SCALED, label: str = "cluster") -> tuple:
     """(k, score) with B and W around the cluster means (not the given centres).
 
@@ -121,12 +130,7 @@ def calinski_harabasz_score(assigned: DataFrame, cols=SCALED, label: str = "clus
         return k, None
     overall = [sum(m[1] * m[2][j] for m in means) / n for j in range(len(cols))]
     between = sum(m[1] * sum((m[2][j] - overall[j]) ** 2 for j in range(len(cols))) for m in means)
-    within_expr = None
-    for cl, _, centre in means:
-        d = squared_distances([centre], cols)[0]
-        within_expr = (F.when(F.col(label) == F.lit(cl), d) if within_expr is None
-                       else within_expr.when(F.col(label) == F.lit(cl), d))
-    within = assigned.agg(F.sum(within_expr)).first()[0]
+    within = assigned.agg(_within_sum(label, means, cols)).first()[0]
     if not within:
         return k, None
     return k, (between / (k - 1)) / (within / (n - k))
@@ -148,15 +152,8 @@ def calinski_harabasz_scores(assigned: DataFrame, labels, cols=SCALED) -> list[t
     means = {j: [] for j in range(len(labels))}
     for r in rows:
         means[r["_j"]].append((r["_c"], r["_n"], tuple(r[c] for c in cols)))
-    sums = []
-    for j, label in enumerate(labels):
-        expr = None
-        for cl, _, centre in means[j]:
-            d = squared_distances([centre], cols)[0]
-            cond = F.col(label) == F.lit(cl)
-            expr = F.when(cond, d) if expr is None else expr.when(cond, d)
-        sums.append(F.sum(expr if expr is not None else F.lit(0.0)).alias(f"_w{j}"))
-    within = assigned.agg(*sums).first()
+    within = assigned.agg(*[_within_sum(label, means[j], cols).alias(f"_w{j}")
+                            for j, label in enumerate(labels)]).first()
     out = []
     for j in range(len(labels)):
         m = means[j]
