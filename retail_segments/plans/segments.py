@@ -27,7 +27,7 @@ FINAL_K = 5
 SWEEP_KS = tuple(range(2, 9))
 MAX_ITER = 500
 
-# Five reference centres in scaled (recency_s, frequency_s, avg_spend_s) space.
+# Five given starting centres in scaled (recency_s, frequency_s, avg_spend_s) space.
 GIVEN_CENTRES = (
     (0.05, 0.02, 0.02),
     (0.25, 0.01, 0.02),
