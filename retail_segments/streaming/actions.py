@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from retail_segments.operators.actions import BUY, usable_actions
 from retail_segments.operators.common import ratio
 from retail_segments.sources.ingest import split_actions
-from retail_segments.streaming.batches import read_landing, read_partials, run_available, write_batch
+from retail_segments.streaming.batches import (compact_partials, read_landing, read_merged_partials,
+                                               read_partials, run_available, write_batch)
 
 CLEAN_COLUMNS = ["user_id", "item_id", "behavior", "geohash", "category", "event_ts",
                  "event_day", "purchase_key", "load_ts"]
@@ -85,12 +86,29 @@ def stage_partials_handler(state_dir: str):
     return handle
 
 
+def _visit_merges():
+    return [F.sum("rows").alias("rows"), F.max("active").alias("active"), F.max("bought").alias("bought")]
+
+
+def _stage_merges():
+    return [F.sum("events").alias("events")]
+
+
+def compact_state(spark: SparkSession, state_dir: str) -> None:
+    """Fold the visit and stage partials of every micro-batch so far into snapshots.
+
+    Run it from time to time beside a long-lived stream: later reads merge
+    the snapshot and the newer batches instead of every small batch file.
+    """
+    compact_partials(spark, f"{state_dir}/visits", VISIT_SCHEMA, ["day", "user_id"], _visit_merges())
+    compact_partials(spark, f"{state_dir}/stages", STAGE_SCHEMA, ["behavior"], _stage_merges())
+
+
 def _visits(spark: SparkSession, state_dir: str) -> DataFrame:
-    v = read_partials(spark, f"{state_dir}/visits", VISIT_SCHEMA)
+    v = read_merged_partials(spark, f"{state_dir}/visits", VISIT_SCHEMA)
     if v is None:
         v = spark.createDataFrame([], VISIT_SCHEMA)
-    return v.groupBy("day", "user_id").agg(F.sum("rows").alias("rows"), F.max("active").alias("active"),
-                                           F.max("bought").alias("bought"))
+    return v.groupBy("day", "user_id").agg(*_visit_merges())
 
 
 def current_daily_traffic(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -110,7 +128,7 @@ def current_paying_rate(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_stage_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """(behavior, events) over every batch so far."""
-    s = read_partials(spark, f"{state_dir}/stages", STAGE_SCHEMA)
+    s = read_merged_partials(spark, f"{state_dir}/stages", STAGE_SCHEMA)
     if s is None:
         s = spark.createDataFrame([], STAGE_SCHEMA)
     return s.groupBy("behavior").agg(F.sum("events").cast("bigint").alias("events"))

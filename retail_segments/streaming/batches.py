@@ -58,3 +58,62 @@ def read_partials(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+# ---------------------------------------------------------- compaction
+
+def _snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Last batch id folded into a complete snapshot of the partials below ``path``."""
+    root = _snapshot_root(path)
+    done = [int(name[len("through="):]) for name in hadoop_fs.list_dirs(spark, root)
+            if name.startswith("through=") and hadoop_fs.exists(spark, f"{root}/{name}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def read_merged_partials(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The latest snapshot plus the partials of every later batch (None before the first batch).
+
+    Snapshot rows carry the last batch id they cover, so merging this union
+    by the partials' own max/sum rule gives the same result as merging every
+    partial, while the read touches one compact table and the recent batches
+    only (``batch_id`` is a partition column, so older batches are pruned).
+    """
+    through = latest_snapshot(spark, path)
+    partials = read_partials(spark, path, schema)
+    if through is None:
+        return partials
+    snapshot = spark.read.schema(schema).parquet(f"{_snapshot_root(path)}/through={through}")
+    if partials is None:
+        return snapshot
+    return snapshot.unionByName(partials.where(F.col("batch_id") > F.lit(through)))
+
+
+def compact_partials(spark: SparkSession, path: str, schema, keys: list[str],
+                     merges: list) -> int | None:
+    """Fold every batch's partials below ``path`` into one snapshot; returns its last batch id.
+
+    Numeric batch ids only (streaming micro-batches).  The snapshot is a new
+    folder ``<path>_snapshots/through=<id>``, complete once Spark's success
+    marker is written; readers ignore incomplete ones, and nothing is
+    deleted, so a compaction that stops half-way leaves the state readable.
+    A batch folder exists only once its write committed, and a micro-batch
+    rerun after a failure rewrites identical rows, so the snapshot never
+    disagrees with the partials it covers.
+    """
+    ids = [int(name[len("batch_id="):]) for name in hadoop_fs.list_dirs(spark, path)
+           if name.startswith("batch_id=")]
+    if not ids:
+        return None
+    through = max(ids)
+    if latest_snapshot(spark, path) == through:
+        return through
+    rows = read_merged_partials(spark, path, schema).where(F.col("batch_id") <= F.lit(through))
+    merged = (rows.groupBy(*keys).agg(*merges)
+              .withColumn("batch_id", F.lit(through).cast(schema["batch_id"].dataType)))
+    merged.select(*schema.fieldNames()).write.mode("overwrite").parquet(
+        f"{_snapshot_root(path)}/through={through}")
+    return through
