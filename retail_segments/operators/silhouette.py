@@ -9,8 +9,9 @@ decomposition removes.  It is organised as a blocked computation:
 * each (query tile, reference tile) pair is one Spark group handled by a
   vectorised NumPy kernel that emits one row per query point holding its
   distance sum to every cluster of every labelling - never individual pairs;
-* the sums are reduced per point by a normal aggregation, and the per-point
-  scores of all labellings by a single global aggregation.
+* the sums are reduced per point by a normal aggregation; each task then
+  scores its points with NumPy and keeps three numbers per labelling, which a
+  small aggregation adds up.
 
 Every group is bounded by the tile size whatever the data, so no task holds
 more than two tiles.  The sampled variant scores a fixed-size sample of
@@ -115,35 +116,59 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks:
 
 
 def _scores(sums: DataFrame, m: int, blocks: list) -> dict:
-    """{labelling j: (mean silhouette, points scored, more than one cluster?)} in one aggregation."""
-    aggs = []
+    """{labelling j: (mean silhouette, points scored, more than one cluster?)}.
+
+    Each task scores its own points with NumPy - a = distance sum to the own
+    cluster / (size - 1), b = lowest mean distance to another cluster - and
+    reduces them to three numbers per labelling; a small aggregation adds the
+    per-task numbers.  No per-point row leaves its task.
+    """
+    per_label = []
     for j in range(m):
-        label = F.col(f"_l{j}")
-        own_sum = own_n = None
-        others = []
-        for b, (jj, c, n) in enumerate(blocks):
-            if jj != j:
+        idx = [b for b, (jj, _, _) in enumerate(blocks) if jj == j]
+        values = np.array([blocks[b][1] for b in idx], dtype=np.int64)
+        sizes = np.array([blocks[b][2] for b in idx], dtype=np.float64)
+        per_label.append((idx, values, sizes))
+    d_cols = [f"_d{b}" for b in range(len(blocks))]
+
+    def partial_scores(batches):
+        acc = np.zeros((m, 3))
+        for pdf in batches:
+            if pdf.empty:
                 continue
-            mine = label == F.lit(c)
-            own_sum = (F.when(mine, F.col(f"_d{b}")) if own_sum is None
-                       else own_sum.when(mine, F.col(f"_d{b}")))
-            own_n = F.when(mine, F.lit(n)) if own_n is None else own_n.when(mine, F.lit(n))
-            others.append(F.when(~mine, F.col(f"_d{b}") / F.lit(float(n))))
-        if own_sum is None:
-            aggs += [F.lit(None).cast("double").alias(f"s{j}"), F.lit(0).alias(f"n{j}"),
-                     F.lit(False).alias(f"two{j}")]
-            continue
-        b_val = F.least(*others) if len(others) > 1 else others[0]
-        a_val = F.try_divide(own_sum, (own_n - 1).cast("double"))
-        top = F.greatest(a_val, b_val)
-        s = (F.when((own_n <= 1) | b_val.isNull(), F.lit(0.0))
-             .when(top == 0, F.lit(0.0))
-             .otherwise(F.try_divide(b_val - a_val, top)))
-        aggs += [F.try_divide(F.sum(s * F.col("_w")), F.sum("_w").cast("double")).alias(f"s{j}"),
-                 F.sum("_w").alias(f"n{j}"),
-                 F.coalesce(F.max(b_val.isNotNull()), F.lit(False)).alias(f"two{j}")]
-    row = sums.agg(*aggs).first()
-    return {j: (row[f"s{j}"], int(row[f"n{j}"] or 0), bool(row[f"two{j}"])) for j in range(m)}
+            dist = pdf[d_cols].to_numpy(dtype=np.float64)
+            w = pdf["_w"].to_numpy(dtype=np.float64)
+            rows = np.arange(len(pdf))
+            for j, (idx, values, sizes) in enumerate(per_label):
+                if not idx:
+                    continue
+                order = np.argsort(values)
+                labels = pdf[f"_l{j}"].to_numpy(dtype=np.int64)
+                own = order[np.searchsorted(values[order], labels)]
+                sums_j = dist[:, idx]
+                own_n = sizes[own]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    a = sums_j[rows, own] / (own_n - 1)
+                    means = sums_j / sizes
+                means[rows, own] = np.inf
+                b = means.min(axis=1)
+                has_b = np.isfinite(b)
+                top = np.maximum(a, b)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    score = np.where((own_n <= 1) | ~has_b | (top == 0), 0.0, (b - a) / top)
+                acc[j] += (float((score * w).sum()), float(w.sum()), float(has_b.any()))
+        yield pd.DataFrame({"_j": np.arange(m, dtype=np.int32), "_sw": acc[:, 0],
+                            "_wt": acc[:, 1], "_two": acc[:, 2]})
+
+    schema = "_j int, _sw double, _wt double, _two double"
+    rows = (sums.mapInPandas(partial_scores, schema)
+            .groupBy("_j").agg(F.sum("_sw").alias("sw"), F.sum("_wt").alias("wt"),
+                               F.max("_two").alias("two"))
+            .collect())
+    out = {j: (None, 0, False) for j in range(m)}
+    for r in rows:
+        out[r["_j"]] = (r["sw"] / r["wt"] if r["wt"] else None, int(r["wt"]), r["two"] > 0)
+    return out
 
 
 def _chunks(labels: list, sizes_per_label: list) -> list:
