@@ -106,6 +106,22 @@ def tier_counts_by(tiers: DataFrame, group: str) -> DataFrame:
                                       group_total.cast("double")).alias("share"))
 
 
+def tier_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Customers per (earlier level and tier, later level and tier).
+
+    ``earlier`` and ``later`` are tier tables of the same customers scored on
+    two days.  A customer first seen after the earlier day has a NULL
+    earlier level.  One keyed join of two per-customer tables, then a count
+    over at most 9 x 8 cells.
+    """
+    before = earlier.select("user_id", F.col("level").alias("from_level"),
+                            F.col("tier").alias("from_tier"))
+    after = later.select("user_id", F.col("level").alias("to_level"), F.col("tier").alias("to_tier"))
+    return (after.join(before, "user_id", "left")
+            .groupBy("from_level", "from_tier", "to_level", "to_tier")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def lapsed_customers(tiers: DataFrame, inactive_days: int) -> DataFrame:
     """Tiered customers whose latest clean purchase is more than ``inactive_days`` old."""
     return (tiers.where(F.col("recency") > F.lit(inactive_days))

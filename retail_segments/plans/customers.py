@@ -21,8 +21,14 @@ SALES_AS_OF = _dt.date(2020, 12, 10)
 
 
 def _features(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF) -> DataFrame:
-    """Per-customer features, materialised once (several jobs reread them)."""
+    """Per-customer features, materialised once (several jobs reread them).
+
+    On the standard scoring day every clean line counts (a line on or after
+    it would score recency <= 0); on an earlier day only the lines before it.
+    """
     clean = sales_ops.clean_sales_lines(read_retail_lines(spark, data_dir))
+    if as_of != SALES_AS_OF:
+        clean = clean.where(F.col("transaction_day") < F.lit(as_of))
     return materialize(sales_ops.customer_features(clean, as_of))
 
 
@@ -79,8 +85,8 @@ def rfm_level_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.level_edges_frame(spark, rfm_ops.level_edges(scores))
 
 
-def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = materialize(rfm_ops.rfm_scores(_features(spark, data_dir)))
+def _tiers(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF) -> DataFrame:
+    scores = materialize(rfm_ops.rfm_scores(_features(spark, data_dir, as_of)))
     return rfm_ops.rfm_tiers(scores)
 
 
@@ -121,6 +127,17 @@ def product_repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_ops.product_repurchase_rate(read_retail_lines(spark, data_dir))
 
 
+def tier_migration(spark: SparkSession, data_dir: str,
+                   earlier: _dt.date = _dt.date(2020, 6, 10)) -> DataFrame:
+    """How customers moved between value tiers from ``earlier`` to the scoring day.
+
+    Each day is tiered on its own: the clean lines before that day, recency
+    counted to it, and quintile and octile edges recomputed from its
+    customers.  Customers first seen after ``earlier`` have a NULL earlier tier.
+    """
+    return rfm_ops.tier_migration(_tiers(spark, data_dir, earlier), _tiers(spark, data_dir))
+
+
 def rfm_tiering_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, score and tier every customer; write customers and tier counts.
 

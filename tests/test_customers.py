@@ -28,3 +28,27 @@ CASES = [
 def test_matches_reference_sql(spark, name, sql, folder):
     from tests.helpers import data_dir
     assert_same_rows(getattr(customers, name)(spark, data_dir(folder)), sql, data_dir(folder))
+
+
+def _tiers_sql(as_of: str) -> str:
+    """The tiering SQL for another scoring day: only lines before it, recency counted to it."""
+    sql = customers_sql.RFM_TIERS_SQL.replace("DATE '2020-12-10'", f"DATE '{as_of}'")
+    cut = "AND try_strptime(transaction_date, '%Y/%m/%d') IS NOT NULL\n)"
+    assert cut in sql
+    return sql.replace(cut, "AND try_strptime(transaction_date, '%Y/%m/%d') IS NOT NULL\n"
+                            f"    AND CAST(try_strptime(transaction_date, '%Y/%m/%d') AS DATE) < DATE '{as_of}'\n)")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tier_migration_matches_two_tierings(spark, folder):
+    from collections import Counter
+
+    from tests.helpers import data_dir, duck_rows
+    cols, before = duck_rows(_tiers_sql("2020-06-10"), data_dir(folder))
+    _, after = duck_rows(_tiers_sql("2020-12-10"), data_dir(folder))
+    uid, lvl, tier = cols.index("user_id"), cols.index("level"), cols.index("tier")
+    earlier = {r[uid]: (r[lvl], r[tier]) for r in before}
+    expected = Counter((*earlier.get(r[uid], (None, None)), r[lvl], r[tier]) for r in after)
+    got = customers.tier_migration(spark, data_dir(folder)).collect()
+    assert {tuple(r[:4]): r["customers"] for r in got} == dict(expected)
+    assert sum(r["customers"] for r in got) == len(after)
