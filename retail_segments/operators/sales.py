@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_segments.functions.dates import days_between
@@ -134,3 +134,34 @@ def product_repurchase_rate(lines: DataFrame) -> DataFrame:
         "product_no", "buyers", "repeat_buyers",
         F.try_divide(F.col("repeat_buyers").cast("double"),
                      F.col("buyers").cast("double")).alias("repurchase_rate"))
+
+
+def buyer_retention_by_first_week(clean: DataFrame, within_days: int = 30) -> DataFrame:
+    """Share of each week's first-time buyers who buy again within ``within_days``.
+
+    A customer's cohort is the Monday-start week of their first clean sales
+    day; they are retained when they have a clean line on a later day at most
+    ``within_days`` days after that first day (the tables carry days, not
+    times, so a second order on the first day does not count).  Cohorts whose
+    window runs past the last sales day are reported as they stand.
+
+    Lines are first reduced to distinct (customer, day) pairs with a partial
+    aggregate, which splits a very active customer over many tasks before any
+    shuffle; the per-customer window then sees at most one row per calendar
+    day.  Columns: cohort_week, new_buyers, retained_buyers, retention_rate.
+    """
+    days = clean.select("user_id", "transaction_day").distinct()
+    first_day = F.min("transaction_day").over(Window.partitionBy("user_id"))
+    gap = F.date_diff(F.col("transaction_day"), first_day)
+    per_buyer = (days
+                 .withColumn("returned", ((gap > 0) & (gap <= within_days)).cast("int"))
+                 .withColumn("first_day", first_day)
+                 .groupBy("user_id")
+                 .agg(F.min("first_day").alias("first_day"),
+                      F.max("returned").alias("returned")))
+    return (per_buyer
+            .groupBy(F.trunc("first_day", "week").alias("cohort_week"))
+            .agg(F.count(F.lit(1)).alias("new_buyers"),
+                 F.sum("returned").cast("bigint").alias("retained_buyers"))
+            .withColumn("retention_rate",
+                        F.col("retained_buyers").cast("double") / F.col("new_buyers")))

@@ -127,6 +127,13 @@ def product_repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_ops.product_repurchase_rate(read_retail_lines(spark, data_dir))
 
 
+def buyer_retention_by_first_week(spark: SparkSession, data_dir: str,
+                                  within_days: int = 30) -> DataFrame:
+    """Weekly cohorts of first-time buyers and the share who buy again within ``within_days``."""
+    clean = sales_ops.clean_sales_lines(read_retail_lines(spark, data_dir))
+    return sales_ops.buyer_retention_by_first_week(clean, within_days)
+
+
 def tier_migration(spark: SparkSession, data_dir: str,
                    earlier: _dt.date = _dt.date(2020, 6, 10)) -> DataFrame:
     """How customers moved between value tiers from ``earlier`` to the scoring day.

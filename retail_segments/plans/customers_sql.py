@@ -170,3 +170,19 @@ SELECT product_no, CAST(count(*) AS BIGINT) AS buyers,
        CAST(count(*) FILTER (WHERE transactions > 1) AS BIGINT) AS repeat_buyers,
        count(*) FILTER (WHERE transactions > 1) / count(*) AS repurchase_rate
 FROM per_buyer GROUP BY product_no"""
+
+# First-time buyers per Monday-start week, and those with a clean line 1..30 days later.
+BUYER_RETENTION_BY_FIRST_WEEK_SQL = "WITH " + _CLEAN_LINES + """,
+firsts AS (SELECT user_id, min(transaction_day) AS first_day FROM clean GROUP BY user_id),
+per_buyer AS (
+  SELECT f.user_id, f.first_day,
+         max(CASE WHEN c.transaction_day > f.first_day
+                   AND c.transaction_day <= f.first_day + 30 THEN 1 ELSE 0 END) AS returned
+  FROM firsts f JOIN clean c USING (user_id)
+  GROUP BY f.user_id, f.first_day
+)
+SELECT CAST(date_trunc('week', first_day) AS DATE) AS cohort_week,
+       CAST(count(*) AS BIGINT) AS new_buyers,
+       CAST(sum(returned) AS BIGINT) AS retained_buyers,
+       CAST(sum(returned) AS DOUBLE) / count(*) AS retention_rate
+FROM per_buyer GROUP BY 1"""
