@@ -165,3 +165,31 @@ def buyer_retention_by_first_week(clean: DataFrame, within_days: int = 30) -> Da
                  F.sum("returned").cast("bigint").alias("retained_buyers"))
             .withColumn("retention_rate",
                         F.col("retained_buyers").cast("double") / F.col("new_buyers")))
+
+
+def _month_index(col: str):
+    return F.year(col) * 12 + F.month(col)
+
+
+def cohort_monthly_spend(clean: DataFrame) -> DataFrame:
+    """Spend retention grid: per first-purchase month, activity in every later month.
+
+    A customer's cohort is the calendar month of their first clean sales day.
+    For each (cohort month, months since it) the grid gives the cohort's
+    customers with a clean line in that month and their exact total spend;
+    month 0 holds the whole cohort.
+
+    Lines are summed per (customer, month) first with a partial aggregate,
+    so the per-customer window sees at most one row per calendar month.
+    Columns: cohort_month, months_since, active_buyers, spend.
+    """
+    monthly = (clean
+               .groupBy("user_id", F.trunc("transaction_day", "month").alias("month"))
+               .agg(F.sum("sales").alias("spend")))
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    return (monthly
+            .withColumn("cohort_month", cohort)
+            .groupBy("cohort_month",
+                     (_month_index("month") - _month_index("cohort_month")).alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("active_buyers"),
+                 F.sum("spend").cast("decimal(38,2)").alias("spend")))

@@ -134,6 +134,12 @@ def buyer_retention_by_first_week(spark: SparkSession, data_dir: str,
     return sales_ops.buyer_retention_by_first_week(clean, within_days)
 
 
+def cohort_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase month, active buyers and exact spend in each later month."""
+    clean = sales_ops.clean_sales_lines(read_retail_lines(spark, data_dir))
+    return sales_ops.cohort_monthly_spend(clean)
+
+
 def tier_migration(spark: SparkSession, data_dir: str,
                    earlier: _dt.date = _dt.date(2020, 6, 10)) -> DataFrame:
     """How customers moved between value tiers from ``earlier`` to the scoring day.

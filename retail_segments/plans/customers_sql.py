@@ -186,3 +186,21 @@ SELECT CAST(date_trunc('week', first_day) AS DATE) AS cohort_week,
        CAST(sum(returned) AS BIGINT) AS retained_buyers,
        CAST(sum(returned) AS DOUBLE) / count(*) AS retention_rate
 FROM per_buyer GROUP BY 1"""
+
+# Customers' clean lines grouped by first-purchase month and months elapsed since it.
+COHORT_MONTHLY_SPEND_SQL = "WITH " + _CLEAN_LINES + """,
+lines AS (
+  SELECT user_id, CAST(date_trunc('month', transaction_day) AS DATE) AS month, sales FROM clean
+),
+firsts AS (SELECT user_id, min(month) AS cohort_month FROM lines GROUP BY user_id),
+per_month AS (
+  SELECT l.user_id, f.cohort_month, l.month, sum(l.sales) AS spend
+  FROM lines l JOIN firsts f USING (user_id)
+  GROUP BY 1, 2, 3
+)
+SELECT cohort_month,
+       CAST((year(month) * 12 + month(month)) - (year(cohort_month) * 12 + month(cohort_month))
+            AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS active_buyers,
+       CAST(sum(spend) AS DECIMAL(38,2)) AS spend
+FROM per_month GROUP BY 1, 2"""

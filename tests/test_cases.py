@@ -158,3 +158,37 @@ def test_top_customers_order(spark):
     assert [r["rank"] for r in top] == list(range(1, 101))
     keys = [(-r["level"], -r["rfm"], -r["monetary"], r["user_id"]) for r in top]
     assert keys == sorted(keys)
+
+
+# Made-up lines for the cohort tests: a same-day repeat, a line exactly 30 and
+# one 31 days after the first day, a repeated row, a return and a null country.
+COHORT_LINES = [
+    (1, "2020/11/30", "P1", "A", 1, Decimal("10.00"), 1, "UK"),
+    (2, "2020/11/30", "P1", "A", 1, Decimal("10.00"), 1, "UK"),
+    (3, "2020/12/30", "P1", "A", 1, Decimal("10.00"), 1, "UK"),
+    (4, "2020/12/2", "P1", "A", 1, Decimal("10.00"), 2, "UK"),
+    (4, "2020/12/2", "P1", "A", 1, Decimal("10.00"), 2, "UK"),
+    (5, "2021/1/2", "P1", "A", 1, Decimal("10.00"), 2, "UK"),
+    (6, "2020/12/06", "P1", "A", 1, Decimal("10.00"), 3, "UK"),
+    (7, "2020/12/07", "P1", "A", -1, Decimal("10.00"), 3, "UK"),
+    (8, "2020/12/08", "P1", "A", 1, Decimal("10.00"), 3, None),
+    (9, "2020/12/07", "P1", "A", 1, Decimal("10.00"), 4, "UK"),
+    (10, "2020/12/08", "P1", "A", 1, Decimal("10.00"), 4, "UK"),
+    (11, "2020/12/07", "P1", "A", 1, Decimal("10.00"), 5, "UK"),
+    (12, "2020/12/07", "P1", "A", 1, Decimal("10.00"), 5, "UK"),
+]
+
+
+def test_buyer_retention_by_first_week(spark):
+    clean = sales.clean_sales_lines(spark.createDataFrame(COHORT_LINES, RETAIL_LINES_SCHEMA))
+    got = {r["cohort_week"].isoformat(): (r["new_buyers"], r["retained_buyers"], r["retention_rate"])
+           for r in sales.buyer_retention_by_first_week(clean, 30).collect()}
+    assert got == {"2020-11-30": (3, 1, 1 / 3), "2020-12-07": (2, 1, 0.5)}
+
+
+def test_cohort_monthly_spend(spark):
+    clean = sales.clean_sales_lines(spark.createDataFrame(COHORT_LINES, RETAIL_LINES_SCHEMA))
+    got = {(r["cohort_month"].isoformat(), r["months_since"]): (r["active_buyers"], r["spend"])
+           for r in sales.cohort_monthly_spend(clean).collect()}
+    assert got == {("2020-11-01", 0): (1, Decimal("20.00")), ("2020-11-01", 1): (1, Decimal("10.00")),
+                   ("2020-12-01", 0): (4, Decimal("70.00")), ("2020-12-01", 1): (1, Decimal("10.00"))}

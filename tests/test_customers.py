@@ -21,6 +21,7 @@ CASES = [
     ("country_tier_counts", customers_sql.COUNTRY_TIER_COUNTS_SQL),
     ("product_repurchase_rate", customers_sql.PRODUCT_REPURCHASE_RATE_SQL),
     ("buyer_retention_by_first_week", customers_sql.BUYER_RETENTION_BY_FIRST_WEEK_SQL),
+    ("cohort_monthly_spend", customers_sql.COHORT_MONTHLY_SPEND_SQL),
 ]
 
 
