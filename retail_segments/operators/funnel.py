@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_segments.operators.actions import BUY, CART, CLICK, FAVORITE
+from retail_segments.functions.dates import elapsed_days
 from retail_segments.operators.common import ratio
 
 MAX_STAGES = 64
@@ -78,3 +79,25 @@ def stage_totals_frame(totals: DataFrame, stages, click_code: str = CLICK) -> Da
                        for i, (code, _, _) in enumerate(stages)])
     return _unpivot(row, stages, click_code, [])
 
+
+def view_to_buy_lag(usable: DataFrame, view_code: str = CLICK, buy_code: str = BUY) -> DataFrame:
+    """Per item category, how many whole days visitors take from first view to first purchase.
+
+    For each (user, item, category) the first view hour and the first purchase
+    hour come from one aggregation (partial sums before the shuffle, so
+    neither a very active user nor a popular item lands whole in one task).
+    A pair counts when both exist and the first purchase is at or after the
+    first view; its lag is the elapsed time floored to whole days.
+    Columns: item_category, lag_days, pairs.
+    """
+    behaviour = F.col("behavior_type")
+    firsts = (usable
+              .where(F.col("item_id").isNotNull() & F.col("item_category").isNotNull()
+                     & behaviour.isin(view_code, buy_code))
+              .groupBy("user_id", "item_id", "item_category")
+              .agg(F.min(F.when(behaviour == view_code, F.col("event_ts"))).alias("first_view"),
+                   F.min(F.when(behaviour == buy_code, F.col("event_ts"))).alias("first_buy")))
+    return (firsts
+            .where(F.col("first_buy") >= F.col("first_view"))
+            .groupBy("item_category", elapsed_days("first_view", "first_buy").alias("lag_days"))
+            .agg(F.count(F.lit(1)).alias("pairs")))

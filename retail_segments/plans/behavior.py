@@ -138,6 +138,11 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_ops.category_funnel(_usable(spark, data_dir))
 
 
+def view_to_buy_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from a visitor's first view of an item to their first purchase of it, per category."""
+    return funnel_ops.view_to_buy_lag(_usable(spark, data_dir))
+
+
 def buyer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf_ops.buyer_activity(_buys(spark, data_dir), ACTIONS_AS_OF).select(
         "user_id", "last_day", "recency")

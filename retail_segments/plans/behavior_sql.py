@@ -202,3 +202,17 @@ SELECT item_category AS category, CAST(sum(purchases - 1) AS BIGINT) AS repeats,
        CAST(sum(purchases) AS BIGINT) AS purchases,
        100.0 * sum(purchases - 1) / sum(purchases) AS rate_pct
 FROM cat_pairs GROUP BY item_category"""
+
+# First view and first purchase hour per (user, item, category); whole days between them.
+VIEW_TO_BUY_LAG_SQL = "WITH " + _USABLE + """,
+firsts AS (
+  SELECT user_id, item_id, item_category,
+         min(CASE WHEN behavior_type = '1' THEN event_ts END) AS first_view,
+         min(CASE WHEN behavior_type = '4' THEN event_ts END) AS first_buy
+  FROM usable
+  WHERE item_id IS NOT NULL AND item_category IS NOT NULL AND behavior_type IN ('1', '4')
+  GROUP BY 1, 2, 3
+)
+SELECT item_category, CAST(date_diff('hour', first_view, first_buy) // 24 AS INTEGER) AS lag_days,
+       CAST(count(*) AS BIGINT) AS pairs
+FROM firsts WHERE first_buy >= first_view GROUP BY 1, 2"""

@@ -192,3 +192,20 @@ def test_cohort_monthly_spend(spark):
            for r in sales.cohort_monthly_spend(clean).collect()}
     assert got == {("2020-11-01", 0): (1, Decimal("20.00")), ("2020-11-01", 1): (1, Decimal("10.00")),
                    ("2020-12-01", 0): (4, Decimal("70.00")), ("2020-12-01", 1): (1, Decimal("10.00"))}
+
+
+def test_view_to_buy_lag(spark):
+    # Made-up events: (user, item, behaviour, category, hour)
+    events = [
+        (1, 10, "1", 7, "2020-12-01 22"), (1, 10, "4", 7, "2020-12-02 21"),
+        (2, 10, "1", 7, "2020-12-01"), (2, 10, "1", 7, "2020-12-01 22"), (2, 10, "4", 7, "2020-12-02 22"),
+        (3, 11, "4", 8, "2020-12-01 10"), (3, 11, "1", 8, "2020-12-02 10"),
+        (4, 11, "1", 8, "2020-12-01 10"),
+        (5, 12, "1", None, "2020-12-01 10"), (5, 12, "4", None, "2020-12-02 10"),
+        (6, 12, "1", 8, "2020-12-01 05"), (6, 12, "1", 8, "2020-12-01 05"),
+        (6, 12, "4", 8, "2020-12-04 04"), (6, 12, "4", 8, "2020-12-05 04"),
+    ]
+    rows = [(u, i, b, None, c, t, k, LOAD) for k, (u, i, b, c, t) in enumerate(events)]
+    usable = usable_actions(spark.createDataFrame(rows, USER_ACTIONS_SCHEMA))
+    got = {(r["item_category"], r["lag_days"]): r["pairs"] for r in funnel.view_to_buy_lag(usable).collect()}
+    assert got == {(7, 0): 1, (7, 1): 1, (8, 2): 1}
