@@ -9,7 +9,7 @@ then unpivoted, so no join touches the large table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_segments.operators.actions import BUY, CART, CLICK, FAVORITE
@@ -101,3 +101,39 @@ def view_to_buy_lag(usable: DataFrame, view_code: str = CLICK, buy_code: str = B
             .where(F.col("first_buy") >= F.col("first_view"))
             .groupBy("item_category", elapsed_days("first_view", "first_buy").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("pairs")))
+
+
+def cart_abandonment_by_day(usable: DataFrame, within_days: int = 7,
+                            cart_code: str = CART, buy_code: str = BUY) -> DataFrame:
+    """Per day, items put in a cart and not bought by the same user within ``within_days``.
+
+    A carted pair is a (user, item) with a cart event that day; it is
+    abandoned when the user's next purchase of the item at or after the
+    day's first cart hour is missing or ``within_days`` or more days later.
+
+    Events are first reduced to one row per (user, item, hour), which bounds a
+    (user, item) group by the hours in the log; the next purchase then comes
+    from a window running backwards in time (a growing frame, linear per
+    group) rather than a join of carts with purchases.
+    Columns: day, carted_pairs, abandoned_pairs, abandonment_rate.
+    """
+    behaviour = F.col("behavior_type")
+    hours = (usable
+             .where(F.col("item_id").isNotNull() & behaviour.isin(cart_code, buy_code))
+             .groupBy("user_id", "item_id", "event_ts")
+             .agg(F.max((behaviour == cart_code).cast("int")).alias("carted"),
+                  F.max((behaviour == buy_code).cast("int")).alias("bought")))
+    later = (Window.partitionBy("user_id", "item_id").orderBy(F.desc("event_ts"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carts = (hours
+             .withColumn("next_buy", F.min(F.when(F.col("bought") == 1, F.col("event_ts"))).over(later))
+             .where(F.col("carted") == 1)
+             .groupBy("user_id", "item_id", F.to_date("event_ts").alias("day"))
+             .agg(F.min("event_ts").alias("first_cart"), F.min("next_buy").alias("next_buy")))
+    abandoned = (F.col("next_buy").isNull()
+                 | (elapsed_days("first_cart", "next_buy") >= within_days)).cast("int")
+    return (carts
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("carted_pairs"),
+                 F.sum(abandoned).cast("bigint").alias("abandoned_pairs"))
+            .withColumn("abandonment_rate", ratio(F.col("abandoned_pairs"), F.col("carted_pairs"))))

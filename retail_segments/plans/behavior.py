@@ -143,6 +143,11 @@ def view_to_buy_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_ops.view_to_buy_lag(_usable(spark, data_dir))
 
 
+def cart_abandonment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, carted (user, item) pairs and those not bought within seven days."""
+    return funnel_ops.cart_abandonment_by_day(_usable(spark, data_dir))
+
+
 def buyer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf_ops.buyer_activity(_buys(spark, data_dir), ACTIONS_AS_OF).select(
         "user_id", "last_day", "recency")

@@ -216,3 +216,23 @@ firsts AS (
 SELECT item_category, CAST(date_diff('hour', first_view, first_buy) // 24 AS INTEGER) AS lag_days,
        CAST(count(*) AS BIGINT) AS pairs
 FROM firsts WHERE first_buy >= first_view GROUP BY 1, 2"""
+
+# Each day's first cart hour per (user, item), and the next purchase of that item at or after it.
+CART_ABANDONMENT_BY_DAY_SQL = "WITH " + _USABLE + """,
+carts AS (
+  SELECT user_id, item_id, day, min(event_ts) AS first_cart
+  FROM usable WHERE item_id IS NOT NULL AND behavior_type = '3' GROUP BY 1, 2, 3
+),
+outcome AS (
+  SELECT c.day, c.first_cart,
+         (SELECT min(b.event_ts) FROM usable b
+          WHERE b.behavior_type = '4' AND b.user_id = c.user_id AND b.item_id = c.item_id
+            AND b.event_ts >= c.first_cart) AS next_buy
+  FROM carts c
+)
+SELECT day, CAST(count(*) AS BIGINT) AS carted_pairs,
+       CAST(sum(CASE WHEN next_buy IS NULL OR date_diff('hour', first_cart, next_buy) >= 7 * 24
+                     THEN 1 ELSE 0 END) AS BIGINT) AS abandoned_pairs,
+       sum(CASE WHEN next_buy IS NULL OR date_diff('hour', first_cart, next_buy) >= 7 * 24
+                THEN 1 ELSE 0 END) / count(*) AS abandonment_rate
+FROM outcome GROUP BY day"""

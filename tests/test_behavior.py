@@ -12,6 +12,7 @@ NAMES = [
     "category_funnel", "buyer_recency", "buyer_frequency", "last_purchase_time", "rf_features",
     "rf_segments", "rf_segment_shares", "behavior_analytics_job", "hour_of_day_traffic",
     "category_repurchase_rate", "view_to_buy_lag",
+    "cart_abandonment_by_day",
 ]
 
 

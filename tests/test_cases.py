@@ -209,3 +209,20 @@ def test_view_to_buy_lag(spark):
     usable = usable_actions(spark.createDataFrame(rows, USER_ACTIONS_SCHEMA))
     got = {(r["item_category"], r["lag_days"]): r["pairs"] for r in funnel.view_to_buy_lag(usable).collect()}
     assert got == {(7, 0): 1, (7, 1): 1, (8, 2): 1}
+
+
+def test_cart_abandonment_by_day(spark):
+    # Made-up events: (user, item, behaviour, hour)
+    events = [
+        (1, 1, "3", "2020-12-01 10"), (1, 1, "4", "2020-12-01 10"),
+        (2, 1, "3", "2020-12-01 10"), (2, 1, "4", "2020-12-08 10"),
+        (3, 1, "3", "2020-12-01 10"), (3, 1, "4", "2020-12-08 09"),
+        (4, 2, "4", "2020-11-30 10"), (4, 2, "3", "2020-12-01 10"),
+        (5, 2, "3", "2020-12-02 08"), (5, 2, "4", "2020-12-02 09"), (5, 2, "3", "2020-12-02 11"),
+        (6, None, "3", "2020-12-02 08"),
+    ]
+    rows = [(u, i, b, None, 1, t, k, LOAD) for k, (u, i, b, t) in enumerate(events)]
+    usable = usable_actions(spark.createDataFrame(rows, USER_ACTIONS_SCHEMA))
+    got = {r["day"].isoformat(): (r["carted_pairs"], r["abandoned_pairs"], r["abandonment_rate"])
+           for r in funnel.cart_abandonment_by_day(usable, 7).collect()}
+    assert got == {"2020-12-01": (4, 2, 0.5), "2020-12-02": (1, 0, 0.0)}
