@@ -177,11 +177,14 @@ def cohort_monthly_spend(clean: DataFrame) -> DataFrame:
     A customer's cohort is the calendar month of their first clean sales day.
     For each (cohort month, months since it) the grid gives the cohort's
     customers with a clean line in that month and their exact total spend;
-    month 0 holds the whole cohort.
+    month 0 holds the whole cohort, whose size is repeated on every row with
+    the active customers' share of it.
 
     Lines are summed per (customer, month) first with a partial aggregate,
-    so the per-customer window sees at most one row per calendar month.
-    Columns: cohort_month, months_since, active_buyers, spend.
+    so the per-customer window sees at most one row per calendar month; the
+    cohort window runs over the finished grid (one row per month).
+    Columns: cohort_month, months_since, active_buyers, spend, cohort_buyers,
+    active_share.
     """
     monthly = (clean
                .groupBy("user_id", F.trunc("transaction_day", "month").alias("month"))
@@ -192,4 +195,9 @@ def cohort_monthly_spend(clean: DataFrame) -> DataFrame:
             .groupBy("cohort_month",
                      (_month_index("month") - _month_index("cohort_month")).alias("months_since"))
             .agg(F.count(F.lit(1)).alias("active_buyers"),
-                 F.sum("spend").cast("decimal(38,2)").alias("spend")))
+                 F.sum("spend").cast("decimal(38,2)").alias("spend"))
+            .withColumn("cohort_buyers",
+                        F.max(F.when(F.col("months_since") == 0, F.col("active_buyers")))
+                        .over(Window.partitionBy("cohort_month")))
+            .withColumn("active_share",
+                        F.col("active_buyers").cast("double") / F.col("cohort_buyers")))

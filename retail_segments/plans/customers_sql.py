@@ -202,5 +202,9 @@ SELECT cohort_month,
        CAST((year(month) * 12 + month(month)) - (year(cohort_month) * 12 + month(cohort_month))
             AS INTEGER) AS months_since,
        CAST(count(*) AS BIGINT) AS active_buyers,
-       CAST(sum(spend) AS DECIMAL(38,2)) AS spend
-FROM per_month GROUP BY 1, 2"""
+       CAST(sum(spend) AS DECIMAL(38,2)) AS spend,
+       CAST(s.cohort_buyers AS BIGINT) AS cohort_buyers,
+       CAST(count(*) AS DOUBLE) / s.cohort_buyers AS active_share
+FROM per_month
+JOIN (SELECT cohort_month, count(*) AS cohort_buyers FROM firsts GROUP BY 1) s USING (cohort_month)
+GROUP BY 1, 2, s.cohort_buyers"""

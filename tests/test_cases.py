@@ -188,10 +188,13 @@ def test_buyer_retention_by_first_week(spark):
 
 def test_cohort_monthly_spend(spark):
     clean = sales.clean_sales_lines(spark.createDataFrame(COHORT_LINES, RETAIL_LINES_SCHEMA))
-    got = {(r["cohort_month"].isoformat(), r["months_since"]): (r["active_buyers"], r["spend"])
+    got = {(r["cohort_month"].isoformat(), r["months_since"]):
+           (r["active_buyers"], r["spend"], r["cohort_buyers"], r["active_share"])
            for r in sales.cohort_monthly_spend(clean).collect()}
-    assert got == {("2020-11-01", 0): (1, Decimal("20.00")), ("2020-11-01", 1): (1, Decimal("10.00")),
-                   ("2020-12-01", 0): (4, Decimal("70.00")), ("2020-12-01", 1): (1, Decimal("10.00"))}
+    assert got == {("2020-11-01", 0): (1, Decimal("20.00"), 1, 1.0),
+                   ("2020-11-01", 1): (1, Decimal("10.00"), 1, 1.0),
+                   ("2020-12-01", 0): (4, Decimal("70.00"), 4, 1.0),
+                   ("2020-12-01", 1): (1, Decimal("10.00"), 4, 0.25)}
 
 
 def test_view_to_buy_lag(spark):
