@@ -225,8 +225,12 @@ def read_vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json")
         return file.read()
 
 
+def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of every piece; its ids follow from the text."""
+    pieces = token_pieces(docs, vocabulary, capacity)
+    return pack(pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", ids_crc32("token_ids").alias("ids_crc32")), capacity)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 2048 tokens."""
-    pieces = token_pieces(read_documents(spark, data_dir), read_vocabulary())
-    digests = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", ids_crc32("token_ids").alias("ids_crc32"))
-    return pack(digests)
+    return packed_documents(read_documents(spark, data_dir), read_vocabulary())

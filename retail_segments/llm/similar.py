@@ -18,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_segments.llm.columns import column, read_documents, store
+from retail_segments.llm.columns import column, read_documents, store, unused
 from retail_segments.llm.components import connected_components
 
 #: Counters of the frequency sketch, shared by shingles of equal low hash bits.
 COUNTERS = 1 << 18
+#: Slots of the filters that are broadcast ahead of a join.
+SLOTS = 1 << 21
 #: Documents turned into sets at a time.
 BATCH = 2000
 
@@ -130,24 +132,47 @@ def _needed(one: Column, other: Column, percent: int) -> Column:
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether sets whose first common shingle has these positions can still share enough."""
-    size_x, size_y, pos_x, pos_y = (F.col(f"{side}.{name}") for name in ("size", "pos") for side in (x, y))
-    return F.least(size_x - pos_x, size_y - pos_y) >= _needed(size_x, size_y, percent)
+    """Whether sets whose first common shingle has these positions can still share enough.
+
+    ``reach`` is the position filter solved for the other set's size.
+    """
+    return (F.col(f"{x}.reach") >= percent * F.col(f"{y}.size")) & (F.col(f"{y}.reach") >= percent * F.col(f"{x}.size"))
+
+
+def _able(postings: DataFrame, percent: int) -> DataFrame:
+    """``postings`` (token, node, size, pos) with ``reach``, without entries that no other entry of their list can match."""
+    reached = postings.withColumn("reach", 100 * F.col("size") - (100 + percent) * F.col("pos"))
+    bounds = reached.groupBy("token").agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    near = (reached.join(bounds, "token").where((F.col("reach") >= percent * F.col("smallest")) & (F.col("furthest") >= percent * F.col("size")))
+            .drop("smallest", "furthest"))
+    return near.alias("x").join(near.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.node") != F.col("y.node"))
+                                & _may_link("x", "y", percent), "left_semi")
+
+
+def _maybe_wanted(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``rows`` without most of those whose key is not wanted, before an exact join moves them.
+
+    Keys share SLOTS slots, so what is broadcast never exceeds that many numbers.
+    """
+    slots = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(SLOTS)).alias("slot")).distinct()
+    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(rows[key]), F.lit(SLOTS)) == slots["slot"], "left_semi")
 
 
 def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with ``shared``, the number of common shingles."""
-    return (pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
+    """``pairs`` (a, b), a stored table, with ``shared``, the number of common shingles."""
+    return (pairs.join(_maybe_wanted(sets, "node", pairs, "a").toDF("a", "in_a"), "a")
+            .join(_maybe_wanted(sets, "node", pairs, "b").toDF("b", "in_b"), "b")
             .select("a", "b", F.size("in_a").alias("size_a"), F.size("in_b").alias("size_b"),
                     F.size(F.array_intersect("in_a", "in_b")).alias("shared")))
 
 
 def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two sets that are similar, directly or through others."""
-    front = postings.groupBy("token").agg(F.min(F.struct("pos", "node", "size")).alias("front"))
-    listed = postings.join(front, "token").select("token", F.struct("node", "size", "pos").alias("x"), "front")
+    front = postings.groupBy("token").agg(F.min(F.struct("pos", "node", "size", "reach")).alias("front"))
+    listed = postings.join(front, "token").select("token", F.struct("node", "size", "reach").alias("x"), "front")
     tried = listed.where(F.col("x.node") != F.col("front.node")).where(_may_link("x", "front", percent))
-    answers = store(_shared(tried.select(F.col("x.node").alias("a"), F.col("front.node").alias("b")).distinct(), sets), "join-answers")
+    tries = store(tried.select(F.col("x.node").alias("a"), F.col("front.node").alias("b")).distinct(), "join-tries")
+    answers = store(_shared(tries, sets), "join-answers")
     enough = F.col("shared") >= _needed(F.col("size_a"), F.col("size_b"), percent)
     links = answers.where(enough).select("a", "b")
 
@@ -176,7 +201,7 @@ def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """(id, text_key, n_shingles, group_id) per row of ``docs``: groups of similar texts.
+    """(id, text_key, n_shingles, group_id, is_first) per row of ``docs``: groups of similar texts.
 
     Two texts are linked when they share at least ``percent`` % of the distinct
     ``width``-word shingles that either has; ``group_id`` is the smallest id
@@ -193,19 +218,33 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = profiles.where("size > 0").groupBy("node", "size").agg(F.first("prefix").alias("prefix"))
     entries = nodes.select("node", "size", F.posexplode("prefix").alias("pos", "token"))
     several = entries.groupBy("token").count().where("count > 1").select("token")
-    postings = store(entries.join(several, "token"), "join-postings")
+    postings = store(_able(store(entries.join(several, "token"), "join-postings"), percent), "join-postings")
 
+    # Only their sets are built again; a repeated row must not repeat its set.
     chosen = (profiles.join(postings.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("row")).select("node", "row.*"))
-    texts = keyed.join(chosen, keyed["id"].eqNullSafe(chosen["id"]) & keyed["text_key"].eqNullSafe(chosen["text_key"]))
-    sets = store(_sets(texts, width, common).dropDuplicates(["node"]), "join-sets")
+    chosen = store(chosen, "join-chosen")
+    texts = _maybe_wanted(keyed, "text_key", chosen, "text_key")
+    texts = texts.join(chosen, keyed["id"].eqNullSafe(chosen["id"]) & keyed["text_key"].eqNullSafe(chosen["text_key"]))
+    sets = store(_sets(texts.groupBy("node").agg(F.first("text").alias("text")), width, common), "join-sets")
 
     roots = connected_components(_links(postings, sets, percent))
     placed = profiles.select("id", "text_key", "node", F.col("size").cast("long").alias("n_shingles")).join(roots, "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
-    least = placed.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("least"))
-    return placed.join(least, "root", "left").select("id", "text_key", "n_shingles", F.when(
-        F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id")).alias("group_id"))
+    own = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+    least = placed.where("n_shingles > 0").groupBy("root").agg(F.min(own).alias("least"))
+    alone = F.col("n_shingles") == 0
+    return placed.join(least, "root", "left").select(
+        "id", "text_key", "n_shingles", F.when(alone, F.col("id")).otherwise(F.col("least.id")).alias("group_id"),
+        (alone | own.eqNullSafe(F.col("least"))).alias("is_first"))
+
+
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of ``similar_groups``, columns unchanged: the one of the smallest id."""
+    key, = unused(docs, "text_key")
+    first = similar_groups(docs, id_col, text_col, width, percent).where("is_first").select("id", F.col("text_key").alias("key")).distinct()
+    keyed = docs.withColumn(key, F.xxhash64(column(text_col))).dropDuplicates([id_col, key])
+    return keyed.join(first, keyed[key].eqNullSafe(first["key"]) & column(id_col).eqNullSafe(first["id"]), "left_semi").drop(key)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
