@@ -28,11 +28,11 @@ LANES = 64
 
 
 #: Documents tokenized at a time.
-BATCH = 2000
+BATCH = 800
 #: Marks that the tokenizer splits from a letter or digit before them.
 MARKS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 #: Words whose tokens a task remembers; it starts afresh beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class WordTokens:
@@ -166,14 +166,17 @@ def best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[int, in
         while left:
             room = rooms.tightest(length)
             if room is None:
-                room, first, count = capacity, sequences, left
-                sequences += left
+                # A new sequence stays the tightest fit until it is full, so new ones are filled whole.
+                count = left // (capacity // length) or 1
+                each, first, free = min(capacity // length, left), sequences, capacity
+                sequences += count
             else:
-                first, count = rooms.take(room, left)
-            rows.append((length, rank, first, capacity - room, count))
-            if room > length:
-                rooms.put(room - length, first, count)
-            rank, left = rank + count, left - count
+                (first, count), each, free = rooms.take(room, left), 1, room
+            for _ in range(each):
+                rows.append((length, rank, first, capacity - free, count))
+                rank, left, free = rank + count, left - count, free - length
+            if free:
+                rooms.put(free, first, count)
     return rows
 
 

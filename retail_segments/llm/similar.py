@@ -26,7 +26,7 @@ COUNTERS = 1 << 18
 #: Slots of the filters that are broadcast ahead of a join.
 SLOTS = 1 << 21
 #: Documents turned into sets at a time.
-BATCH = 2000
+BATCH = 400
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
