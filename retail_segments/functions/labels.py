@@ -37,6 +37,6 @@ def tier_name(level: Column | str, names: dict | None = None) -> Column:
 
 
 def percent_label(ratio: Column | str) -> Column:
-    """Ratio as percentage text with two decimals, e.g. 0.12345 -> '12.35%'."""
+    """Ratio as percentage text with two decimals, e.g. 0.12345 -> '12.35%'; null stays null."""
     c = F.col(ratio) if isinstance(ratio, str) else ratio
-    return F.format_string("%.2f%%", c.cast("double") * 100)
+    return F.when(c.isNotNull(), F.format_string("%.2f%%", c.cast("double") * 100))

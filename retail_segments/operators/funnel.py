@@ -83,23 +83,28 @@ def stage_totals_frame(totals: DataFrame, stages, click_code: str = CLICK) -> Da
 def view_to_buy_lag(usable: DataFrame, view_code: str = CLICK, buy_code: str = BUY) -> DataFrame:
     """Per item category, how many whole days visitors take from first view to first purchase.
 
-    For each (user, item, category) the first view hour and the first purchase
-    hour come from one aggregation (partial sums before the shuffle, so
-    neither a very active user nor a popular item lands whole in one task).
-    A pair counts when both exist and the first purchase is at or after the
-    first view; its lag is the elapsed time floored to whole days.
+    A pair is a (user, item) with a view and a purchase at or after the first
+    view; its lag is the time to the first such purchase, floored to whole
+    days.  Events are first reduced to one row per (user, item, hour).  The
+    category is that of the item's rows that carry one (the smallest if they
+    differ); items without any are left out.
     Columns: item_category, lag_days, pairs.
     """
     behaviour = F.col("behavior_type")
-    firsts = (usable
-              .where(F.col("item_id").isNotNull() & F.col("item_category").isNotNull()
-                     & behaviour.isin(view_code, buy_code))
-              .groupBy("user_id", "item_id", "item_category")
-              .agg(F.min(F.when(behaviour == view_code, F.col("event_ts"))).alias("first_view"),
-                   F.min(F.when(behaviour == buy_code, F.col("event_ts"))).alias("first_buy")))
-    return (firsts
-            .where(F.col("first_buy") >= F.col("first_view"))
-            .groupBy("item_category", elapsed_days("first_view", "first_buy").alias("lag_days"))
+    items = usable.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.min("item_category").alias("item_category"))
+    hours = (usable
+             .where(F.col("item_id").isNotNull() & behaviour.isin(view_code, buy_code))
+             .groupBy("user_id", "item_id", "event_ts")
+             .agg(F.max(behaviour == view_code).alias("viewed"), F.max(behaviour == buy_code).alias("bought")))
+    so_far = (Window.partitionBy("user_id", "item_id").orderBy("event_ts")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lags = (hours
+            .withColumn("first_view", F.min(F.when(F.col("viewed"), F.col("event_ts"))).over(so_far))
+            .where(F.col("bought") & F.col("first_view").isNotNull())
+            .groupBy("user_id", "item_id")
+            .agg(F.min("first_view").alias("first_view"), F.min("event_ts").alias("next_buy")))
+    return (lags.join(items.where(F.col("item_category").isNotNull()), "item_id")
+            .groupBy("item_category", elapsed_days("first_view", "next_buy").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("pairs")))
 
 

@@ -205,17 +205,21 @@ FROM cat_pairs GROUP BY item_category"""
 
 # First view and first purchase hour per (user, item, category); whole days between them.
 VIEW_TO_BUY_LAG_SQL = "WITH " + _USABLE + """,
-firsts AS (
-  SELECT user_id, item_id, item_category,
-         min(CASE WHEN behavior_type = '1' THEN event_ts END) AS first_view,
-         min(CASE WHEN behavior_type = '4' THEN event_ts END) AS first_buy
-  FROM usable
-  WHERE item_id IS NOT NULL AND item_category IS NOT NULL AND behavior_type IN ('1', '4')
-  GROUP BY 1, 2, 3
+items AS (
+  SELECT item_id, min(item_category) AS item_category FROM usable WHERE item_id IS NOT NULL GROUP BY 1
+),
+views AS (
+  SELECT user_id, item_id, min(event_ts) AS first_view
+  FROM usable WHERE item_id IS NOT NULL AND behavior_type = '1' GROUP BY 1, 2
+),
+lags AS (
+  SELECT v.item_id, v.first_view, min(b.event_ts) AS next_buy
+  FROM views v JOIN usable b ON b.user_id IS NOT DISTINCT FROM v.user_id AND b.item_id = v.item_id
+  WHERE b.behavior_type = '4' AND b.event_ts >= v.first_view GROUP BY v.user_id, v.item_id, v.first_view
 )
-SELECT item_category, CAST(date_diff('hour', first_view, first_buy) // 24 AS INTEGER) AS lag_days,
+SELECT item_category, CAST(date_diff('hour', first_view, next_buy) // 24 AS INTEGER) AS lag_days,
        CAST(count(*) AS BIGINT) AS pairs
-FROM firsts WHERE first_buy >= first_view GROUP BY 1, 2"""
+FROM lags JOIN items USING (item_id) WHERE item_category IS NOT NULL GROUP BY 1, 2"""
 
 # Each day's first cart hour per (user, item), and the next purchase of that item at or after it.
 CART_ABANDONMENT_BY_DAY_SQL = "WITH " + _USABLE + """,

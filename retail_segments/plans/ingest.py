@@ -74,7 +74,10 @@ def retail_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actions_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable rows sorted by event hour (a distributed range-partitioned sort)."""
+    """Usable rows sorted by event hour (a distributed range-partitioned sort).
+
+    The columns after the hour split busy hours over several tasks.
+    """
     usable = usable_actions(read_user_actions(spark, data_dir))
     return (usable.select("user_id", "item_id", "behavior_type", "event_ts", "load_ts")
-            .orderBy(F.asc("event_ts")))
+            .orderBy("event_ts", "load_ts", "user_id", "item_id"))

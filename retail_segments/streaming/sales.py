@@ -9,6 +9,7 @@ exact amount total - which merge by max/sum into the features.
 from __future__ import annotations
 
 import datetime as _dt
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def track_sales(spark: SparkSession, landing_dir: str, state_dir: str, checkpoin
 
 def committed_batches(spark: SparkSession, state_dir: str) -> set[str]:
     """Names of the batches whose partials are fully written."""
-    return {name[len("batch="):] for name in hadoop_fs.list_dirs(spark, f"{state_dir}/commits")
+    return {unquote(name[len("batch="):]) for name in hadoop_fs.list_dirs(spark, f"{state_dir}/commits")
             if name.startswith("batch=")}
 
 
@@ -85,7 +86,7 @@ def refresh_with_batch(spark: SparkSession, state_dir: str, batch_name: str, lin
     if batch_name in committed_batches(spark, state_dir):
         return False
     write_batch(customer_partials(lines), f"{state_dir}/customers", batch_name)
-    hadoop_fs.write_text(spark, f"{state_dir}/commits/batch={batch_name}/_COMMITTED", batch_name)
+    hadoop_fs.write_text(spark, f"{state_dir}/commits/batch={quote(batch_name, safe='')}/_COMMITTED", batch_name)
     return True
 
 

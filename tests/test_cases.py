@@ -211,7 +211,8 @@ def test_view_to_buy_lag(spark):
     rows = [(u, i, b, None, c, t, k, LOAD) for k, (u, i, b, c, t) in enumerate(events)]
     usable = usable_actions(spark.createDataFrame(rows, USER_ACTIONS_SCHEMA))
     got = {(r["item_category"], r["lag_days"]): r["pairs"] for r in funnel.view_to_buy_lag(usable).collect()}
-    assert got == {(7, 0): 1, (7, 1): 1, (8, 2): 1}
+    # Item 12 has rows without a category; it belongs to the one of its other rows.
+    assert got == {(7, 0): 1, (7, 1): 1, (8, 1): 1, (8, 2): 1}
 
 
 def test_cart_abandonment_by_day(spark):
@@ -229,3 +230,24 @@ def test_cart_abandonment_by_day(spark):
     got = {r["day"].isoformat(): (r["carted_pairs"], r["abandoned_pairs"], r["abandonment_rate"])
            for r in funnel.cart_abandonment_by_day(usable, 7).collect()}
     assert got == {"2020-12-01": (4, 2, 0.5), "2020-12-02": (1, 0, 0.0)}
+
+
+def test_purchase_before_the_first_view_does_not_hide_a_later_one(spark):
+    rows = [(1, 7, "4", "2020-12-01 08:00:00", 5), (1, 7, "1", "2020-12-02 08:00:00", 5), (1, 7, "4", "2020-12-04 09:00:00", None)]
+    usable = (spark.createDataFrame(rows, "user_id long, item_id long, behavior_type string, ts string, item_category long")
+              .withColumn("event_ts", F.to_timestamp("ts")))
+    assert [tuple(r) for r in funnel.view_to_buy_lag(usable).collect()] == [(5, 2, 1)]
+
+
+def test_percent_label_of_null_is_null(spark):
+    from retail_segments.functions.labels import percent_label
+    row = spark.createDataFrame([(0.5, None)], "a double, b double").select(percent_label("a"), percent_label("b")).first()
+    assert tuple(row) == ("50.00%", None)
+
+
+def test_batch_names_may_hold_any_character(spark, tmp_path):
+    from retail_segments.sources import hadoop_fs
+    from retail_segments.streaming import sales
+    for name in ("b1", "2020/12/02", "2020/12/03"):
+        hadoop_fs.write_text(spark, f"{tmp_path}/commits/batch={sales.quote(name, safe='')}/_COMMITTED", name)
+    assert sales.committed_batches(spark, str(tmp_path)) == {"b1", "2020/12/02", "2020/12/03"}
