@@ -20,6 +20,9 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 #: Runs of lower-case letters, digits and non-ASCII characters.
 LETTER_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Slots of the filters that are broadcast ahead of a join.
+SLOTS = 1 << 21
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -73,5 +76,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def maybe_wanted(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``rows`` without most of those whose key is not wanted, before an exact join moves them.
+
+    Keys share SLOTS slots, so what is broadcast never exceeds that many numbers.
+    """
+    slots = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(SLOTS)).alias("slot")).distinct()
+    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(rows[key]), F.lit(SLOTS)) == slots["slot"], "left_semi")
+
+
 def read_documents(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")

@@ -1,8 +1,10 @@
 """Removal of every byte that lies in a long string found more than once in the corpus.
 
-Each fixed-length string of every text is represented by a rolling hash.
-Hashes are counted over the corpus, so copies may lie anywhere and no task
-needs more than one text at a time.
+Every string of the given length has an anchor: the part of it, a third as
+long, whose hash is least.  Equal strings have equal anchors, so only strings
+of one anchor need comparing.  Neighbouring strings mostly share theirs and
+travel as one run of text.  Runs that are equal as a whole, as copies of
+documents give, are found by a hash; the others meet in suffix arrays.
 """
 
 from __future__ import annotations
@@ -15,10 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_segments.llm.columns import column, read_documents, store
+from retail_segments.llm.columns import column, maybe_wanted, read_documents, store
+from retail_segments.llm.suffixes import repeated_starts
 
 #: Length in bytes from which on a repeated string is removed.
 LENGTH = 400
+#: Bytes of text sorted together.
+SORTED = 1 << 18
+#: Anchors with more different runs than this have their strings counted by hash, spread over all tasks.
+RUNS = 500
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -35,6 +42,121 @@ def string_hashes(data: bytes, length: int = LENGTH) -> np.ndarray:
     return (value ^ (value >> np.uint64(32))).view(np.int64)
 
 
+def anchored_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(begin, count, anchor, again) of the runs of strings of ``length`` bytes that share their anchor.
+
+    A run covers ``count`` neighbouring starts; ``again`` tells that its anchor
+    occurs more than once in it, so it may repeat a string by itself.
+    """
+    part = max(length // 3, 1)
+    width = length - part + 1
+    hashes = string_hashes(data, part)
+    n = len(data) - length + 1
+    if n < 1:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none.astype(bool)
+    blocks = np.full(-(-len(hashes) // width) * width, np.iinfo(np.int64).max)
+    blocks[:len(hashes)] = hashes
+    blocks = blocks.reshape(-1, width)
+    to_here = np.minimum.accumulate(blocks, axis=1).ravel()
+    from_here = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    anchor = np.minimum(from_here[:n], to_here[width - 1:width - 1 + n])
+    begin = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    pieces = -(-np.diff(begin, append=n) // width)  # periodic text would give runs without end
+    begin = np.repeat(begin, pieces) + width * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    count = np.diff(begin, append=n)
+    again = np.array([np.count_nonzero(hashes[b:b + c + width - 1] == anchor[b]) > 1 for b, c in zip(begin.tolist(), count.tolist(), strict=True)])
+    return begin, count, anchor[begin], again
+
+
+def _runs(keyed: DataFrame, length: int) -> DataFrame:
+    """(id, text_key, begin, count, anchor, content, again) of every run; ``content`` is a hash of its text."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, contents = [], []
+            for text in batch.column(2):
+                data = (text.as_py() or "").encode()
+                found.append(anchored_runs(data, length))
+                contents += [int.from_bytes(hashlib.blake2b(data[b:b + c + length - 1], digest_size=8).digest(), "little", signed=True)
+                             for b, c in zip(found[-1][0].tolist(), found[-1][1].tolist(), strict=True)]
+            if found:
+                row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                begin, count, anchor, again = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(begin.astype(np.int32)),
+                     pa.array(count.astype(np.int32)), pa.array(anchor), pa.array(contents, pa.int64()), pa.array(again)],
+                    ["id", "text_key", "begin", "count", "anchor", "content", "again"])
+
+    kind = keyed.schema["id"].dataType.simpleString()
+    return keyed.mapInArrow(runs, f"id {kind}, text_key long, begin int, count int, anchor long, content long, again boolean")
+
+
+def _run_texts(keyed: DataFrame, contents: DataFrame, length: int) -> DataFrame:
+    """(anchor, content, n_runs, run) with the text of each row of ``contents``."""
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, runs in zip(batch.column(0), batch.column(1), strict=True):
+                data = text.as_py().encode()
+                begin, count, *rest = runs.values.flatten()
+                cut = [data[b:b + c + length - 1] for b, c in zip(begin.to_pylist(), count.to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*rest, pa.array(cut, pa.binary())], ["anchor", "content", "n_runs", "run"])
+
+    wanted = store(contents.groupBy("at.id", "at.text_key").agg(
+        F.collect_list(F.struct("at.begin", "at.count", "anchor", "content", "n_runs")).alias("runs")).toDF("of", "key", "runs"), "run-places")
+    held = maybe_wanted(keyed, "text_key", wanted, "key")
+    return (held.join(wanted, held["id"].eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key"))).select("text", "runs")
+            .mapInArrow(texts, "anchor long, content long, n_runs long, run binary"))
+
+
+def _repeats(texts: DataFrame, length: int) -> DataFrame:
+    """(anchor, content, spans) of the runs with strings found more than once; spans of starts, ends excluded."""
+    def compare(table: pa.Table) -> pa.Table:
+        spans = []
+        for repeated in repeated_starts(table["run"].to_pylist(), length):
+            edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+            spans.append([{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
+        return pa.table({"anchor": table["anchor"], "content": table["content"],
+                         "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))})
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = pa.array([string_hashes(run, length) for run in batch.column(2).to_pylist()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), hashes], ["anchor", "content", "hashes"])
+
+    groups = (texts.agg(F.sum(F.length("run"))).first()[0] or 0) // SORTED + 1
+    sorted_together = (texts.where(F.col("n_runs") <= RUNS).select("anchor", "content", "run")
+                       .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+                       .applyInArrow(compare, "anchor long, content long, spans array<struct<start int, stop int>>"))
+    places = (texts.where(F.col("n_runs") > RUNS).select("anchor", "content", "run").mapInArrow(strings, "anchor long, content long, hashes array<long>")
+              .select("anchor", "content", F.posexplode("hashes").alias("start", "hash")))
+    several = places.groupBy("anchor", "hash").count().where("count > 1").select("anchor", "hash")
+    counted = places.join(several, ["anchor", "hash"]).groupBy("anchor", "content").agg(
+        F.collect_list(F.struct("start", (F.col("start") + 1).alias("stop"))).alias("spans"))
+    return sorted_together.where(F.size("spans") > 0).union(counted)
+
+
+def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
+    """(id, text_key, spans): starts of strings found more than once, for the rows (id, text_key, text) that have any."""
+    runs = store(_runs(keyed, length), "runs")
+    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.max("again") | (F.min("content") != F.max("content"))).alias("differ"))
+               .where("n > 1 or differ").drop("n"))
+    anchors = store(anchors, "repeated-anchors")
+    near = store(maybe_wanted(runs, "anchor", anchors, "anchor").join(anchors, "anchor"), "repeated-runs")
+
+    # One text for all copies of a run.  Every string of a run with copies is repeated.
+    contents = store(near.where("differ").groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("id", "text_key", "begin", "count")).alias("at")), "run-contents")
+    contents_of = contents.groupBy("anchor").agg(F.count("*").alias("n_runs"))
+    texts = store(_run_texts(keyed, contents.join(contents_of, "anchor"), length), "run-texts")
+    answers = contents.select("anchor", "content", "copies").join(_repeats(texts, length).dropDuplicates(["anchor", "content"]), ["anchor", "content"], "left")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("count").alias("stop")))
+    spans = (near.where("differ").join(answers, ["anchor", "content"])
+             .select("id", "text_key", "begin", F.explode(F.when(F.col("copies") > 1, whole).otherwise(F.col("spans"))).alias("span"))
+             .union(near.where("not differ").select("id", "text_key", "begin", F.explode(whole).alias("span"))))
+    return spans.groupBy("id", "text_key").agg(F.collect_set(F.struct(
+        (F.col("begin") + F.col("span.start")).alias("start"), (F.col("begin") + F.col("span.stop")).alias("stop"))).alias("spans"))
+
+
 def drop_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) per row of ``docs``; ``kept`` holds the remaining bytes.
 
@@ -43,23 +165,16 @@ def drop_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Texts are UTF-8 and never matched across their ends; a null text is empty.
     Repeated rows are copies of each other.
     """
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                one = batch.slice(at, 1)
-                found = string_hashes((one.column(2)[0].as_py() or "").encode(), length)
-                yield pa.RecordBatch.from_arrays([one.column(0), one.column(1), pa.array([found], pa.list_(pa.int64()))], ["id", "text_key", "hashes"])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                data = np.frombuffer((text or "").encode(), np.uint8)
+            for text, spans in zip(batch.column(1), batch.column(2), strict=True):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                if starts.is_valid:
-                    begins = starts.values.to_numpy()
-                    np.add.at(change, begins, 1)
-                    np.add.at(change, begins + length, -1)
+                if spans.is_valid:
+                    start, stop = (x.to_numpy() for x in spans.values.flatten())
+                    np.add.at(change, start, 1)
+                    np.add.at(change, stop - 1 + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 rows.append((len(data), int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])).sum()), data[~gone].tobytes()))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, t) for x, t in zip(
@@ -67,12 +182,9 @@ def drop_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     keyed = docs.select(column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("text_key"), column(text_col).alias("text"))
     kind = keyed.schema["id"].dataType.simpleString()
-    places = keyed.mapInArrow(strings, f"id {kind}, text_key long, hashes array<long>").select(
-        "id", "text_key", F.posexplode("hashes").alias("start", "hash"))
-    repeated = places.groupBy("hash").count().where("count > 1").select("hash")
-    starts = store(places.join(repeated, "hash").groupBy("id", "text_key").agg(F.collect_set("start").alias("starts")), "repeated-strings")
-    joined = keyed.join(starts.toDF("of", "key", "starts"), keyed["id"].eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")), "left")
-    return joined.select("id", "text", "starts").mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    spans = store(repeated_spans(keyed, length), "repeated-strings").toDF("of", "key", "spans")
+    joined = keyed.join(spans, keyed["id"].eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")), "left")
+    return joined.select("id", "text", "spans").mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_segments.llm.columns import column, read_documents, store, unused
+from retail_segments.llm.columns import column, maybe_wanted, read_documents, store, unused
 from retail_segments.llm.components import connected_components
 
 #: Counters of the frequency sketch, shared by shingles of equal low hash bits.
 COUNTERS = 1 << 18
-#: Slots of the filters that are broadcast ahead of a join.
-SLOTS = 1 << 21
 #: Documents turned into sets at a time.
 BATCH = 400
 
@@ -149,19 +147,10 @@ def _able(postings: DataFrame, percent: int) -> DataFrame:
                                 & _may_link("x", "y", percent), "left_semi")
 
 
-def _maybe_wanted(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """``rows`` without most of those whose key is not wanted, before an exact join moves them.
-
-    Keys share SLOTS slots, so what is broadcast never exceeds that many numbers.
-    """
-    slots = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(SLOTS)).alias("slot")).distinct()
-    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(rows[key]), F.lit(SLOTS)) == slots["slot"], "left_semi")
-
-
 def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b), a stored table, with ``shared``, the number of common shingles."""
-    return (pairs.join(_maybe_wanted(sets, "node", pairs, "a").toDF("a", "in_a"), "a")
-            .join(_maybe_wanted(sets, "node", pairs, "b").toDF("b", "in_b"), "b")
+    return (pairs.join(maybe_wanted(sets, "node", pairs, "a").toDF("a", "in_a"), "a")
+            .join(maybe_wanted(sets, "node", pairs, "b").toDF("b", "in_b"), "b")
             .select("a", "b", F.size("in_a").alias("size_a"), F.size("in_b").alias("size_b"),
                     F.size(F.array_intersect("in_a", "in_b")).alias("shared")))
 
@@ -224,7 +213,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     chosen = (profiles.join(postings.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("row")).select("node", "row.*"))
     chosen = store(chosen, "join-chosen")
-    texts = _maybe_wanted(keyed, "text_key", chosen, "text_key")
+    texts = maybe_wanted(keyed, "text_key", chosen, "text_key")
     texts = texts.join(chosen, keyed["id"].eqNullSafe(chosen["id"]) & keyed["text_key"].eqNullSafe(chosen["text_key"]))
     sets = store(_sets(texts.groupBy("node").agg(F.first("text").alias("text")), width, common), "join-sets")
 

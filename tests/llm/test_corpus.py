@@ -9,6 +9,7 @@ import pytest
 
 from retail_segments.llm import licenses, lines, mixing, packing, passages, quality, search, similar
 from retail_segments.llm.credentials import find_secrets
+from retail_segments.llm.suffixes import repeated_starts, suffix_array
 
 #: Invented texts: copies, near copies, nulls, blanks and short texts.
 WORDS = [f"w{i}" for i in range(400)]
@@ -39,6 +40,33 @@ def test_repeated_bytes_match_brute_force(docs):
         assert bytes(got[i].kept) == bytes(b for k, b in enumerate(d) if k not in gone)
 
 
+@pytest.mark.parametrize("runs", [500, 1])
+def test_repeats_of_periodic_and_repeated_rows(spark, monkeypatch, runs):
+    # Invented texts: one byte or a short pattern over and over, a shared middle, repeated rows and a null id.
+    monkeypatch.setattr(passages, "RUNS", runs)
+    rng = np.random.default_rng(5)
+    pieces = ["".join(rng.choice(list("abcé "), 90)) for _ in range(6)]
+    texts = ["x" * 700, "ab" * 30, pieces[0] + pieces[1] + pieces[2], pieces[3] + pieces[1] + pieces[4], pieces[5], pieces[5], "é" * 24, None]
+    texts += [pieces[3][40:] + pieces[1] + pieces[0][:50], "y" * 50, "z" * 51]
+    ids = [0, 1, 2, 3, 4, 4, None, 7, 8, 9, 10]
+    data = [(t or "").encode() for t in texts]
+    seen = collections.Counter(d[i:i + 50] for d in data for i in range(len(d) - 49))
+    want = []
+    for i, d in zip(ids, data, strict=True):
+        gone = {k for j in range(len(d) - 49) if seen[d[j:j + 50]] > 1 for k in range(j, j + 50)}
+        want.append((str(i), len(gone), bytes(b for k, b in enumerate(d) if k not in gone)))
+    table = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    got = [(str(r.id), r.n_removed, bytes(r.kept)) for r in passages.drop_passages(table, length=50).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_suffix_array_matches_plain_sort():
+    rng = np.random.default_rng(3)
+    for text in [b"", b"a", b"aaaa", b"banana", b"mississippi", *(bytes(rng.integers(97, 97 + k, 300).astype(np.uint8)) for k in (1, 2, 5, 26))]:
+        assert suffix_array(text, len(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    assert [r.tolist() for r in repeated_starts([b"abcd", b"xbcd", b"b"], 3)] == [[False, True], [False, True], []]
+
+
 def test_similar_groups_match_brute_force(docs):
     sets = []
     for t in TEXTS:
