@@ -9,6 +9,8 @@ or aggregation over the distributed feature table.  Only k-row summaries
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,14 +102,6 @@ def inertia(assigned: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ cluster quality
 
-def cluster_means(assigned: DataFrame, cols=SCALED, label: str = "cluster") -> list[tuple]:
-    """[(cluster, size, mean per col)] for every non-empty cluster (k rows)."""
-    rows = (assigned.groupBy(label)
-            .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols])
-            .collect())
-    return sorted((r[label], r["_n"], tuple(r[c] for c in cols)) for r in rows)
-
-
 def _within_sum(label: str, means, cols) -> Column:
     """Sum over points of the squared distance to their own cluster's mean, as one SQL expression."""
     if not means:
@@ -123,17 +117,7 @@ def calinski_harabasz_score(assigned: DataFrame, cols=SCALED, label: str = "clus
     Two passes: cluster sizes and means (k rows), then the within-cluster sum
     of squares measured against those means.  NULL score when k < 2, n = k or W = 0.
     """
-    means = cluster_means(assigned, cols, label)
-    k = len(means)
-    n = sum(m[1] for m in means)
-    if k < 2 or n <= k:
-        return k, None
-    overall = [sum(m[1] * m[2][j] for m in means) / n for j in range(len(cols))]
-    between = sum(m[1] * sum((m[2][j] - overall[j]) ** 2 for j in range(len(cols))) for m in means)
-    within = assigned.agg(_within_sum(label, means, cols)).first()[0]
-    if not within:
-        return k, None
-    return k, (between / (k - 1)) / (within / (n - k))
+    return calinski_harabasz_scores(assigned, [label], cols)[0]
 
 
 def calinski_harabasz_scores(assigned: DataFrame, labels, cols=SCALED) -> list[tuple]:
@@ -147,8 +131,9 @@ def calinski_harabasz_scores(assigned: DataFrame, labels, cols=SCALED) -> list[t
     stacked = assigned.select(
         F.inline(F.array(*[F.struct(F.lit(j).alias("_j"), F.col(l).alias("_c"))
                            for j, l in enumerate(labels)])), *cols)
+    differ = reduce(or_, [F.min(c) != F.max(c) for c in cols])
     rows = (stacked.groupBy("_j", "_c")
-            .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).collect())
+            .agg(F.count(F.lit(1)).alias("_n"), differ.alias("_differ"), *[F.avg(c).alias(c) for c in cols]).collect())
     means = {j: [] for j in range(len(labels))}
     for r in rows:
         means[r["_j"]].append((r["_c"], r["_n"], tuple(r[c] for c in cols)))
@@ -159,7 +144,8 @@ def calinski_harabasz_scores(assigned: DataFrame, labels, cols=SCALED) -> list[t
         m = means[j]
         k, n = len(m), sum(x[1] for x in m)
         w = within[f"_w{j}"]
-        if k < 2 or n <= k or not w:
+        # Rounded means leave W just above 0 where all points of each cluster are equal.
+        if k < 2 or n <= k or not w or not any(r["_differ"] for r in rows if r["_j"] == j):
             out.append((k, None))
             continue
         overall = [sum(x[1] * x[2][i] for x in m) / n for i in range(len(cols))]

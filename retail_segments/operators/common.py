@@ -39,3 +39,8 @@ def unpivot_counts(row_df: DataFrame, names: list[str], name_col: str, value_col
         F.inline(F.array(*[
             F.struct(F.lit(n).alias(name_col), F.col(n).alias(value_col)) for n in names
         ])))
+
+
+def by_size(counts: DataFrame, count: str, *keys: str) -> DataFrame:
+    """A count table with its largest count first, ties by ``keys``."""
+    return counts.orderBy(F.desc(count), *keys)

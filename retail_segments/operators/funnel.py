@@ -1,8 +1,8 @@
 """Behaviour totals and stage funnels.
 
 The funnel compares event counts, not user paths, so a stage may exceed 100%
-of clicks.  Stages come from the behaviour-code lookup (a dimension of a
-handful of rows, read once on the driver and checked for size); the fact rows
+of clicks.  Stages come from the behaviour-code lookup (one row per
+behaviour the shop logs, read once on the driver); the fact rows
 are counted in a single aggregation with one conditional count per stage and
 then unpivoted, so no join touches the large table.
 """
@@ -16,14 +16,10 @@ from retail_segments.operators.actions import BUY, CART, CLICK, FAVORITE
 from retail_segments.functions.dates import elapsed_days
 from retail_segments.operators.common import ratio
 
-MAX_STAGES = 64
-
 
 def funnel_stages(codes: DataFrame) -> list[tuple[str, str, int]]:
-    """(code, name, step) of each stage, ordered by step; the lookup must be small."""
-    rows = codes.select("behavior_type", "behavior_name", "funnel_order").limit(MAX_STAGES + 1).collect()
-    if len(rows) > MAX_STAGES:
-        raise ValueError(f"behaviour lookup has more than {MAX_STAGES} rows")
+    """(code, name, step) of each stage, ordered by step."""
+    rows = codes.select("behavior_type", "behavior_name", "funnel_order").collect()
     return sorted(((r[0], r[1], r[2]) for r in rows), key=lambda s: (s[2], s[0]))
 
 

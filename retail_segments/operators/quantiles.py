@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 MAX_COLLECT = 50_000
 PIECES = 64
-MAX_ROUNDS = 24
 
 
 def nearest_rank_positions(n: int, probs) -> list[int]:
@@ -97,9 +96,7 @@ def values_at_positions(df: DataFrame, col: str, positions_for_n,
         positions = positions_for_n(n)
         found = {}
         pending = {_key(_Range()): (_Range(), sorted(set(positions)))}
-        for _ in range(MAX_ROUNDS):
-            if not pending:
-                break
+        while pending:
             nxt = {}
             for rng, wanted in pending.values():
                 sub = vc.where(rng.condition(F.col("_v")))
@@ -125,8 +122,6 @@ def values_at_positions(df: DataFrame, col: str, positions_for_n,
                         nxt.setdefault(_key(child), (child, []))[1].extend(inside)
                     start += size
             pending = nxt
-        if pending:
-            raise RuntimeError("quantile search did not converge")
         return n, found
     finally:
         vc.unpersist()

@@ -10,9 +10,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_segments.functions.labels import percent_label
 from retail_segments.operators import rfm as rfm_ops
 from retail_segments.operators import sales as sales_ops
-from retail_segments.operators.common import materialize
+from retail_segments.operators.common import by_size, materialize
 from retail_segments.operators.merge import upsert_by_key, read_latest, commit_version
 from retail_segments.sources.storage import work_dir, write_tables
 from retail_segments.sources.tables import read_products, read_retail_lines
@@ -20,15 +21,14 @@ from retail_segments.sources.tables import read_products, read_retail_lines
 SALES_AS_OF = _dt.date(2020, 12, 10)
 
 
-def _features(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF, before=None) -> DataFrame:
     """Per-customer features, materialised once (several jobs reread them).
 
-    On the standard scoring day every clean line counts (a line on or after
-    it would score recency <= 0); on an earlier day only the lines before it.
+    Every clean line counts, or only those of days earlier than ``before``.
     """
     clean = sales_ops.clean_sales_lines(read_retail_lines(spark, data_dir))
-    if as_of != SALES_AS_OF:
-        clean = clean.where(F.col("transaction_day") < F.lit(as_of))
+    if before is not None:
+        clean = clean.where(F.col("transaction_day") < F.lit(before))
     return materialize(sales_ops.customer_features(clean, as_of))
 
 
@@ -85,8 +85,8 @@ def rfm_level_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.level_edges_frame(spark, rfm_ops.level_edges(scores))
 
 
-def _tiers(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF) -> DataFrame:
-    scores = materialize(rfm_ops.rfm_scores(_features(spark, data_dir, as_of)))
+def _tiers(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF, before=None) -> DataFrame:
+    scores = materialize(rfm_ops.rfm_scores(_features(spark, data_dir, as_of, before)))
     return rfm_ops.rfm_tiers(scores)
 
 
@@ -98,6 +98,12 @@ def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.tier_counts(_tiers(spark, data_dir))
 
 
+def tier_counts_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per value tier, the largest tier first, with its share as percentage text."""
+    return by_size(tier_counts(spark, data_dir), "users", "level").select(
+        "level", "tier", "users", percent_label("share").alias("share"))
+
+
 def top_customers_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.top_customers_by_level(_tiers(spark, data_dir), 100)
 
@@ -148,7 +154,8 @@ def tier_migration(spark: SparkSession, data_dir: str,
     counted to it, and quintile and octile edges recomputed from its
     customers.  Customers first seen after ``earlier`` have a NULL earlier tier.
     """
-    return rfm_ops.tier_migration(_tiers(spark, data_dir, earlier), _tiers(spark, data_dir))
+    return rfm_ops.tier_migration(_tiers(spark, data_dir, earlier, before=earlier),
+                                  _tiers(spark, data_dir, before=SALES_AS_OF))
 
 
 def rfm_tiering_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
