@@ -28,6 +28,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def dirs_holding(spark: SparkSession, path: str, file_name: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that hold a file of this name."""
+    fs, p = _fs(spark, path)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName() == file_name:
+                found.append(file.getParent().getName())
+    return sorted(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file, e.g. a commit marker."""
     fs, p = _fs(spark, path)
@@ -36,21 +49,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

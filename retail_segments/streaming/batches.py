@@ -44,14 +44,6 @@ def run_available(stream: DataFrame, handler, checkpoint: str,
     return query
 
 
-def start_continuous(stream: DataFrame, handler, checkpoint: str,
-                     interval: str = "1 minute") -> StreamingQuery:
-    """Keep the stream running, one micro-batch per ``interval``."""
-    return (stream.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
-
-
 def read_partials(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """All committed per-batch partials below ``path`` (None before the first batch)."""
     if not hadoop_fs.exists(spark, path):
@@ -93,10 +85,10 @@ def read_merged_partials(spark: SparkSession, path: str, schema) -> DataFrame |
 
 
 def compact_partials(spark: SparkSession, path: str, schema, keys: list[str],
-                     merges: list) -> int | None:
+                     merges: list, before: int | None = None) -> int | None:
     """Fold every batch's partials below ``path`` into one snapshot; returns its last batch id.
 
-    Numeric batch ids only (streaming micro-batches).  The snapshot is a new
+    Batch ids are numbers; those from ``before`` on are left out.  The snapshot is a new
     folder ``<path>_snapshots/through=<id>``, complete once Spark's success
     marker is written; readers ignore incomplete ones, and nothing is
     deleted, so a compaction that stops half-way leaves the state readable.
@@ -106,6 +98,7 @@ def compact_partials(spark: SparkSession, path: str, schema, keys: list[str],
     """
     ids = [int(name[len("batch_id="):]) for name in hadoop_fs.list_dirs(spark, path)
            if name.startswith("batch_id=")]
+    ids = [i for i in ids if before is None or i < before]
     if not ids:
         return None
     through = max(ids)
