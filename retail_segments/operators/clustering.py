@@ -65,16 +65,6 @@ def _squared_distance_sql(centre, cols) -> str:
     return " + ".join(f"(`{c}` - {_double(v)}) * (`{c}` - {_double(v)})" for c, v in zip(cols, centre))
 
 
-def squared_distances(centres, cols=SCALED) -> list[Column]:
-    """Squared Euclidean distance of each row to each centre.
-
-    Written as one SQL expression per centre: a single parse on the JVM
-    instead of dozens of per-operator calls, which matters when k-means
-    rounds rebuild the expressions for every new set of centres.
-    """
-    return [F.expr(_squared_distance_sql(centre, cols)) for centre in centres]
-
-
 def nearest_centre(centres, cols=SCALED) -> tuple[Column, Column]:
     """(cluster id, squared distance) of the nearest centre; ties go to the lower id.
 
@@ -173,12 +163,20 @@ def cluster_summary(assigned: DataFrame, scaled=SCALED, original=FEATURES) -> Da
 def kmeans_rounds(points: DataFrame, start, cols=SCALED, max_rounds: int = 500):
     """Lloyd rounds from given centres until no assignment changes (or ``max_rounds``).
 
-    Each round is one aggregation over the (materialised) points: the new
+    Each round is one aggregation over the points, kept for the loop: the new
     assignment, its per-cluster sums, and how many points changed cluster
     compared with the previous round's centres.  A centre without points
     stays where it is.  Returns (centres used for the final assignment,
     centres after the final move, rounds run).
     """
+    kept = points.select(*cols).persist()
+    try:
+        return _rounds(kept, start, cols, max_rounds)
+    finally:
+        kept.unpersist()
+
+
+def _rounds(points: DataFrame, start, cols, max_rounds: int):
     centres = [tuple(float(v) for v in c) for c in start]
     previous = None
     rounds = 0

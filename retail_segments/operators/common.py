@@ -33,14 +33,6 @@ def share_of_total(count_col: str) -> Column:
     return ratio(F.col(count_col), F.sum(count_col).over(Window.partitionBy()))
 
 
-def unpivot_counts(row_df: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
-    """Turn a one-row frame of named counts into one row per name (order kept)."""
-    return row_df.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(n).alias(name_col), F.col(n).alias(value_col)) for n in names
-        ])))
-
-
 def by_size(counts: DataFrame, count: str, *keys: str) -> DataFrame:
     """A count table with its largest count first, ties by ``keys``."""
     return counts.orderBy(F.desc(count), *keys)

@@ -147,9 +147,12 @@ def approx_quintile_edges(features: DataFrame, feature_cols=RFM_FEATURES, probs=
 
     Uses Spark's mergeable quantile summaries; p = 0 and p = 1 take the exact
     minimum and maximum from the same aggregation.  Edges are actual values.
+    Each share asked for is the middle of the nearest row's own share, so a
+    small table gives that very row.
     """
     aggs = []
-    inner = [p for p in probs if 0.0 < p < 1.0]
+    n = max(features.count(), 1)
+    inner = [(round((n - 1) * p) + 0.5) / n for p in probs if 0.0 < p < 1.0]
     for c in feature_cols:
         v = F.col(c).cast("decimal(38,2)")
         aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),

@@ -5,10 +5,13 @@ to every point of every cluster - quadratic work that no distance
 decomposition removes.  It is organised as a blocked computation:
 
 * identical points of a cluster are merged into one weighted point;
-* query and reference points are hashed into tiles of at most ``tile_rows``;
+* query and reference points are hashed into tiles, just enough to keep every
+  core busy, of about ``TILE_BLOCKS`` x ``tile_rows`` points at most;
 * each (query tile, reference tile) pair is one Spark group handled by a
   vectorised NumPy kernel that emits one row per query point holding its
   distance sum to every cluster of every labelling - never individual pairs;
+* inside a group the distances are worked out ``tile_rows`` x ``tile_rows`` at a
+  time, so the memory for them does not depend on the size of the tiles;
 * the sums are reduced per point by a normal aggregation; each task then
   scores its points with NumPy and keeps three numbers per labelling, which a
   small aggregation adds up.
@@ -31,7 +34,10 @@ from pyspark.sql import types as T
 
 from retail_segments.operators.clustering import SCALED
 
+# Side of the blocks in which distances are worked out, and blocks per tile at most:
+# every point is copied once per tile, so large tiles keep the shuffle small.
 TILE_ROWS = 2048
+TILE_BLOCKS = 32
 # Distance-sum columns per pass; labellings with more clusters in total are
 # scored in several passes.
 MAX_BLOCKS = 256
@@ -58,6 +64,12 @@ def _cluster_sizes(refs: DataFrame, m: int) -> list:
     return sorted((r["_j"], r["_c"], int(r["_n"])) for r in rows)
 
 
+def _tile_count(rows: int, tile_rows: int, cores: int) -> int:
+    """Tiles for ``rows`` points: their pairs occupy all cores, and none is over its largest size."""
+    busy = min(math.ceil(rows / tile_rows), math.ceil(math.sqrt(4 * cores)))
+    return max(1, busy, math.ceil(rows / (TILE_BLOCKS * tile_rows)))
+
+
 def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks: list,
                    tile_rows: int) -> DataFrame:
     """Per query point: the weighted distance sum to each reference cluster, one column each.
@@ -73,10 +85,9 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks:
     xs = [f"_x{i}" for i in range(d)]
     ls = [f"_l{j}" for j in range(m)]
     ds = [f"_d{b}" for b in range(len(blocks))]
-    n_q = queries.count()
-    n_r = refs.count()
-    t_q = max(1, math.ceil(n_q / tile_rows))
-    t_r = max(1, math.ceil(n_r / tile_rows))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    t_q = _tile_count(queries.count(), tile_rows, cores)
+    t_r = _tile_count(refs.count(), tile_rows, cores)
     tile = lambda t: F.pmod(F.xxhash64(*ls, *xs), F.lit(t)).cast("int")
     q = (queries.withColumn("_qt", tile(t_q))
          .withColumn("_rt", F.explode(F.sequence(F.lit(0), F.lit(t_r - 1)))))
@@ -97,16 +108,17 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks:
                                  for f in out_schema.fields})
         qx = qp[xs].to_numpy(dtype=np.float64)
         rx = rp[xs].to_numpy(dtype=np.float64)
-        sq = np.zeros((qx.shape[0], rx.shape[0]))
-        for i in range(d):
-            diff = qx[:, i, None] - rx[None, :, i]
-            sq += diff * diff
         rw = rp["_w"].to_numpy(dtype=np.float64)
         labels = {l: rp[l].to_numpy() for l in set(block_label)}
-        onehot = np.empty((rx.shape[0], len(blocks)))
-        for b, (lab, value) in enumerate(zip(block_label, block_value)):
-            onehot[:, b] = np.where(labels[lab] == value, rw, 0.0)
-        dsum = np.sqrt(sq) @ onehot
+        dsum = np.zeros((len(qx), len(blocks)))
+        for r0 in range(0, len(rx), tile_rows):
+            near = slice(r0, r0 + tile_rows)
+            onehot = np.stack([np.where(labels[lab][near] == value, rw[near], 0.0)
+                               for lab, value in zip(block_label, block_value)], axis=1)
+            for q0 in range(0, len(qx), tile_rows):
+                rows = slice(q0, q0 + tile_rows)
+                sq = sum((qx[rows, i, None] - rx[None, near, i]) ** 2 for i in range(d))
+                dsum[rows] += np.sqrt(sq) @ onehot
         out = qp[[*ls, *xs, "_w"]].reset_index(drop=True)
         return pd.concat([out, pd.DataFrame(dsum, columns=ds)], axis=1)
 

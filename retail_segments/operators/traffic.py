@@ -46,12 +46,6 @@ def daily_unique_visitors(usable: DataFrame) -> DataFrame:
             .groupBy("day").agg(F.count(F.lit(1)).alias("uv")))
 
 
-def daily_traffic(usable: DataFrame) -> DataFrame:
-    """pv and uv per day from the visit-level aggregation."""
-    return (usable.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("rows"))
-            .groupBy("day").agg(F.sum("rows").alias("pv"), F.count(F.lit(1)).alias("uv")))
-
-
 def hourly_traffic(usable: DataFrame) -> DataFrame:
     """pv and uv per logged hour."""
     return (usable.groupBy(F.col("event_ts").alias("hour_ts"), "user_id")

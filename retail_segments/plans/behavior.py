@@ -14,7 +14,7 @@ from retail_segments.operators import funnel as funnel_ops
 from retail_segments.operators import recency as rf_ops
 from retail_segments.operators import repurchase as rep_ops
 from retail_segments.operators import traffic as traffic_ops
-from retail_segments.operators.actions import buy_actions, usable_actions
+from retail_segments.operators.actions import BUY, buy_actions, usable_actions
 from retail_segments.operators.common import materialize, ratio
 from retail_segments.sources.storage import work_dir, write_tables
 from retail_segments.sources.tables import read_behavior_codes, read_user_actions
@@ -187,26 +187,30 @@ def behavior_analytics_job(spark: SparkSession, data_dir: str,
 
     Writes daily_traffic, repurchase_rate, purchase_gap_distribution,
     conversion_funnel and rf_segment_shares (overwriting) and returns the
-    daily table as written.  The usable rows are materialised once and every
-    table reads them, so the raw log is parsed a single time.
+    daily table as written.  Only the purchases and the row counts per (day,
+    user, behaviour) are stored on the way; every table follows from these.
     """
     out_dir = out_dir or work_dir(spark, "behavior_report")
-    actions = read_user_actions(spark, data_dir)
-    usable = materialize(usable_actions(actions).select(
-        "user_id", "item_id", "behavior_type", "f1", "event_ts", "day"))
-    buys = usable.where(usable["behavior_type"] == "4")
-    v = traffic_ops.visits(usable)
-    daily = v.groupBy("day").agg(
+    log = {"buys": _buys(spark, data_dir).select("user_id", "item_id", "behavior_type", "f1", "event_ts", "day"),
+           "counts": _usable(spark, data_dir).groupBy("day", "user_id", "behavior_type").agg(F.count(F.lit(1)).alias("rows"))}
+    stored = write_tables(log, work_dir(spark, "behavior_log"))
+    buys, counts = (spark.read.schema(log[name].schema).parquet(stored[name]) for name in ("buys", "counts"))
+    code = F.col("behavior_type")
+    visits = counts.groupBy("day", "user_id").agg(
+        F.sum("rows").alias("rows"), F.max(code.isNotNull().cast("int")).alias("active"),
+        F.max(F.coalesce(code == BUY, F.lit(False)).cast("int")).alias("bought"))
+    daily = visits.groupBy("day").agg(
         F.sum("rows").alias("pv"),
         F.count(F.lit(1)).alias("uv"),
         ratio(F.sum("bought"), F.sum("active")).alias("paying_rate"))
+    totals = counts.where(code.isNotNull()).groupBy(code.alias("behavior")).agg(F.sum("rows").alias("events"))
     activity = materialize(rf_ops.buyer_activity(buys, ACTIONS_AS_OF))
     tables = {
         "daily_traffic": daily,
         "repurchase_rate": rep_ops.repurchase_rate(rep_ops.item_purchase_counts(buys)),
         "purchase_gap_distribution": rep_ops.purchase_gap_distribution(
             rep_ops.purchase_gaps(rep_ops.purchase_days(buys))),
-        "conversion_funnel": funnel_ops.conversion_funnel(usable, _stages(spark, data_dir)),
+        "conversion_funnel": funnel_ops.stage_totals_frame(totals, _stages(spark, data_dir)),
         "rf_segment_shares": rf_ops.rf_segment_shares(
             rf_ops.rf_segments(rf_ops.rf_features(activity))),
     }

@@ -81,13 +81,12 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_level_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = materialize(rfm_ops.rfm_scores(_features(spark, data_dir)))
+    scores = rfm_ops.rfm_scores(_features(spark, data_dir))
     return rfm_ops.level_edges_frame(spark, rfm_ops.level_edges(scores))
 
 
 def _tiers(spark: SparkSession, data_dir: str, as_of=SALES_AS_OF, before=None) -> DataFrame:
-    scores = materialize(rfm_ops.rfm_scores(_features(spark, data_dir, as_of, before)))
-    return rfm_ops.rfm_tiers(scores)
+    return rfm_ops.rfm_tiers(rfm_ops.rfm_scores(_features(spark, data_dir, as_of, before)))
 
 
 def rfm_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,23 +161,22 @@ def rfm_tiering_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Clean, score and tier every customer; write customers and tier counts.
 
     Both tables are overwritten, so a rerun leaves the same two tables.
-    Returns the scored customer table as written.
+    Returns the scored customer table as written, which the counts are taken from.
     """
     out_dir = out_dir or work_dir(spark, "rfm_tiering")
-    tiers = materialize(_tiers(spark, data_dir))
-    paths = write_tables({"customers": tiers, "tier_counts": rfm_ops.tier_counts(tiers)}, out_dir)
-    return spark.read.parquet(paths["customers"])
+    paths = write_tables({"customers": _tiers(spark, data_dir)}, out_dir)
+    customers = spark.read.parquet(paths["customers"])
+    write_tables({"tier_counts": rfm_ops.tier_counts(customers)}, out_dir)
+    return customers
 
 
 def upsert_customer_tiers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge this run's tiers into a persistent table keyed by user_id.
 
     A customer in the run gets the run's row; a customer absent from the run
-    keeps its old row.  The run is merged twice here (into an empty target,
-    then again) to show that a rerun leaves the target unchanged.
+    keeps its old row, so a rerun leaves the table as it is.
     """
     target = target or work_dir(spark, "customer_tiers")
     run = materialize(_tiers(spark, data_dir))
-    for _ in range(2):
-        commit_version(target, upsert_by_key(read_latest(spark, target, run.schema), run, ["user_id"]))
+    commit_version(target, upsert_by_key(read_latest(spark, target, run.schema), run, ["user_id"]))
     return read_latest(spark, target, run.schema)

@@ -48,8 +48,7 @@ def _points(spark: SparkSession, data_dir: str) -> Points:
     clean = sales_ops.clean_sales_lines(read_retail_lines(spark, data_dir))
     features = materialize(sales_ops.customer_features(clean, SALES_AS_OF))
     ranges = cl.feature_ranges(features)
-    scaled = materialize(cl.scale_features(
-        features, ranges=ranges, keep=("user_id", "recency", "frequency", "avg_spend")))
+    scaled = cl.scale_features(features, ranges=ranges, keep=("user_id", "recency", "frequency", "avg_spend"))
     return Points(features, ranges, scaled)
 
 
@@ -212,7 +211,7 @@ def kmeans_segmentation_job(spark: SparkSession, data_dir: str, out_dir: str | N
 def tier_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per (RFM level, k-means cluster); both labels cover the same customers."""
     model = _final_model(spark, data_dir)
-    scores = materialize(rfm_ops.rfm_scores(sales_ops.rfm_features(model.points.features)))
+    scores = rfm_ops.rfm_scores(sales_ops.rfm_features(model.points.features))
     tiers = rfm_ops.rfm_tiers(scores)
     return (tiers.select("user_id", "level", "tier")
             .join(model.labelled.select("user_id", "cluster"), "user_id")
