@@ -89,6 +89,14 @@ def test_later_passages_go(docs):
     assert got[4].text is None
 
 
+def test_later_copies_of_short_texts_go(spark):
+    # Invented texts of one and two lines, and one that only starts like another.
+    texts = ["one line", "one line", "two\nlines", "two\nlines", "two\nlines\nand more", "other\none line", "\n", "\n"]
+    got = by_id(lines.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [(got[i].text, got[i].n_removed_lines) for i in range(8)] == [
+        ("one line", 0), ("", 1), ("two\nlines", 0), ("", 2), ("and more", 2), ("other\none line", 0), ("\n", 0), ("\n", 0)]
+
+
 def test_rules_and_counts(docs):
     got = by_id(quality.score_quality(docs))
     assert got[9].n_repeat_words == 240 and "repeated_text" in got[9].failed_rules
