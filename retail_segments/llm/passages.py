@@ -3,8 +3,9 @@
 Every string of the given length has an anchor: the part of it, a third as
 long, whose hash is least.  Equal strings have equal anchors, so only strings
 of one anchor need comparing.  Neighbouring strings mostly share theirs and
-travel as one run of text.  Runs that are equal as a whole, as copies of
-documents give, are found by a hash; the others meet in suffix arrays.
+travel as one run of text.  The runs of an anchor meet in a suffix array; of
+runs that are equal as a whole, as copies of documents give, two go there and
+the answer holds for all.
 """
 
 from __future__ import annotations
@@ -131,28 +132,27 @@ def _repeats(texts: DataFrame, length: int) -> DataFrame:
               .select("anchor", "content", F.posexplode("hashes").alias("start", "hash")))
     several = places.groupBy("anchor", "hash").count().where("count > 1").select("anchor", "hash")
     counted = places.join(several, ["anchor", "hash"]).groupBy("anchor", "content").agg(
-        F.collect_list(F.struct("start", (F.col("start") + 1).alias("stop"))).alias("spans"))
+        F.collect_set(F.struct("start", (F.col("start") + 1).alias("stop"))).alias("spans"))
     return sorted_together.where(F.size("spans") > 0).union(counted)
 
 
 def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     """(id, text_key, spans): starts of strings found more than once, for the rows (id, text_key, text) that have any."""
     runs = store(_runs(keyed, length), "runs")
-    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.max("again") | (F.min("content") != F.max("content"))).alias("differ"))
-               .where("n > 1 or differ").drop("n"))
-    anchors = store(anchors, "repeated-anchors")
+    anchors = store(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+                    .where("n > 1 or again").select("anchor"), "repeated-anchors")
     near = store(maybe_wanted(runs, "anchor", anchors, "anchor").join(anchors, "anchor"), "repeated-runs")
 
-    # One text for all copies of a run.  Every string of a run with copies is repeated.
-    contents = store(near.where("differ").groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "text_key", "begin", "count")).alias("at")), "run-contents")
+    # Two texts stand for all copies of a run, so that a suffix array sees that it is repeated.
+    place = F.struct("id", "text_key", "begin", "count")
+    contents = store(near.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last")), "run-contents")
     contents_of = contents.groupBy("anchor").agg(F.count("*").alias("n_runs"))
-    texts = store(_run_texts(keyed, contents.join(contents_of, "anchor"), length), "run-texts")
-    answers = contents.select("anchor", "content", "copies").join(_repeats(texts, length).dropDuplicates(["anchor", "content"]), ["anchor", "content"], "left")
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("count").alias("stop")))
-    spans = (near.where("differ").join(answers, ["anchor", "content"])
-             .select("id", "text_key", "begin", F.explode(F.when(F.col("copies") > 1, whole).otherwise(F.col("spans"))).alias("span"))
-             .union(near.where("not differ").select("id", "text_key", "begin", F.explode(whole).alias("span"))))
+    places = contents.select("anchor", "content", F.explode(
+        F.when(F.col("copies") > 1, F.array("first", "last")).otherwise(F.array("first"))).alias("at"))
+    texts = store(_run_texts(keyed, places.join(contents_of, "anchor"), length), "run-texts")
+    answers = _repeats(texts, length).dropDuplicates(["anchor", "content"])
+    spans = near.join(answers, ["anchor", "content"]).select("id", "text_key", "begin", F.explode("spans").alias("span"))
     return spans.groupBy("id", "text_key").agg(F.collect_set(F.struct(
         (F.col("begin") + F.col("span.start")).alias("start"), (F.col("begin") + F.col("span.stop")).alias("stop"))).alias("spans"))
 

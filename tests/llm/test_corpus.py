@@ -60,6 +60,14 @@ def test_repeats_of_periodic_and_repeated_rows(spark, monkeypatch, runs):
     assert sorted(got) == sorted(want)
 
 
+def test_copies_are_judged_by_suffix_arrays(spark, monkeypatch):
+    # Invented texts: two copies.  With a suffix array that sees no repeats, nothing may go.
+    table = spark.createDataFrame([(0, BASE), (1, BASE)], "doc_id long, text string")
+    assert {r.n_removed for r in passages.drop_passages(table, length=50).collect()} == {len(BASE)}
+    monkeypatch.setattr(passages, "repeated_starts", lambda runs, length: [np.zeros(len(r) - length + 1, bool) for r in runs])
+    assert {r.n_removed for r in passages.drop_passages(table, length=50).collect()} == {0}
+
+
 def test_suffix_array_matches_plain_sort():
     rng = np.random.default_rng(3)
     for text in [b"", b"a", b"aaaa", b"banana", b"mississippi", *(bytes(rng.integers(97, 97 + k, 300).astype(np.uint8)) for k in (1, 2, 5, 26))]:
