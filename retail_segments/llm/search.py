@@ -56,12 +56,14 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.mapInArrow(pack, "ids array<long>, width int, numbers binary")
 
 
-def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query, candidates, scores) for all candidates that can be among the query's ``k`` best.
 
-    ``own`` marks (query, candidate) pairs to leave out.
+    ``ids`` are in ascending order; candidates of one id take one place among
+    the best.  ``own`` marks (query, candidate) pairs to leave out.
     """
     n, _ = vectors.shape
+    firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
     small = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).sum(axis=1).max(initial=0)) < 2 ** 23
     kind = np.float32 if small else np.float64  # sums of whole numbers stay exact
     order = np.argsort(-vectors, axis=0, kind="stable")
@@ -82,7 +84,8 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k:
         following, preceding = ranked[min(depth, n - 1)] - ranked[-1], ranked[max(n - depth - 1, 0)] - ranked[0]
         most = least + a @ (following * ~high).T.astype(kind) + b @ (preceding * ~low).T.astype(kind)
         least[own[open_queries]] = most[own[open_queries]] = -np.inf
-        bar = np.partition(least, n - k, axis=1)[:, n - k] if n > k else np.full(len(least), -np.inf)
+        per_id = np.maximum.reduceat(least, firsts, axis=1) if len(firsts) < n else least
+        bar = np.partition(per_id, len(firsts) - k, axis=1)[:, len(firsts) - k] if len(firsts) > k else np.full(len(least), -np.inf)
         able = (most >= bar[:, None]) & ~own[open_queries]
         done = (able.sum(axis=1) <= max(SCORED, k)) | (depth == n)
         for row in np.flatnonzero(done):
@@ -115,9 +118,12 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFr
                 vectors = np.frombuffer(row["numbers"], "<i8").reshape(len(ids), -1)
                 wanted = np.frombuffer(row["query_numbers"], "<i8").reshape(len(asking), -1)
                 width = min(vectors.shape[1], wanted.shape[1])
+                order = np.argsort(ids, kind="stable")
+                ids, vectors = ids[order], vectors[order]
                 found = []
-                for query, left, scores in best_in_block(wanted[:, :width], vectors[:, :width], asking[:, None] == ids, k):
-                    best = np.lexsort((ids[left], -scores))[:k]
+                for query, left, scores in best_in_block(wanted[:, :width], vectors[:, :width], ids, asking[:, None] == ids, k):
+                    best = np.lexsort((ids[left], -scores))
+                    best = best[np.sort(np.unique(ids[left][best], return_index=True)[1])[:k]]  # each id's best score
                     found.append((np.full(len(best), asking[query]), ids[left][best], scores[best]))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["query_id", "vec_id", "score"])

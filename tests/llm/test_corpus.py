@@ -153,6 +153,15 @@ def test_search_equals_brute_force(spark):
     assert [(r.query_id, r.score) for r in got] == want
 
 
+def test_search_merges_rows_of_one_id(spark):
+    # The best candidate's id stands in many rows, which must not crowd out the others.
+    rows = [(1, [100 - i % 3, 1]) for i in range(200)] + [(i, [i, 0]) for i in range(2, 80)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>").coalesce(1)
+    query = spark.createDataFrame([(0, [1, 0])], "id long, vector array<long>")
+    got = search.top_matches(query, table, 3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 100), (79, 79), (78, 78)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for frame in (lines.dedup_lines(none), similar.similar_groups(none), passages.drop_passages(none), quality.score_quality(none),
