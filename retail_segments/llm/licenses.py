@@ -1,9 +1,10 @@
 """Licence detection by a positional index of rare words.
 
 Short licence notices form an index from word to (notice, relative position).
-A document is probed only with its rarest licence words, rarity being counted
-over the whole corpus; each hit proposes the place where a notice would have
-to start, and the words found at their relative positions decide.
+A document is probed only with the rarest word of each notice's key phrase,
+rarity being counted over the whole corpus.  Every match holds the key phrase,
+so none is missed.  Each hit proposes the place where a notice would have to
+start, and the words found at their relative positions decide.
 """
 
 from __future__ import annotations
@@ -56,8 +57,6 @@ NOTICES = (
 ) + tuple(Notice(f"cc-{kind.replace(' ', '-')}", f"cc {kind} {version}", f"cc {kind} {version}")
           for kind in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd") for version in ("3 0", "4 0"))
 
-#: Rare words per notice that are looked up in documents.
-ANCHORS = 3
 #: Share of a notice's word weight that must stand at its relative positions.
 LEAST_SHARE = 0.7
 
@@ -75,20 +74,26 @@ def word_rarity(docs: DataFrame, text_col: str, vocabulary: list[str]) -> dict[s
     return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1e-6 for w in vocabulary}
 
 
+def key_start(words: list[str], key: list[str]) -> int:
+    """Where the words of ``key`` first stand in a row among ``words``."""
+    return next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+
+
 def notice_matches(words: Column, notices: tuple[Notice, ...], rarity: dict[str, float]) -> Column:
     """Array of (notice, start, share) for every place where a notice stands among ``words``."""
     tokens = [n.text.split() for n in notices]
     postings: dict[str, list[tuple[int, int]]] = {}
-    for k, notice in enumerate(tokens):
-        for word in sorted(set(notice), key=lambda w: (-rarity[w], w))[:ANCHORS]:
-            postings.setdefault(word, []).extend((k, at) for at, w in enumerate(notice) if w == word)
+    for k, (notice, own) in enumerate(zip(notices, tokens, strict=True)):
+        key = notice.key.split()
+        word = min(key, key=lambda w: (-rarity[w], w))
+        postings.setdefault(word, []).append((k, key_start(own, key) + key.index(word)))
     index = F.array(*[F.struct(F.lit(w).alias("word"), F.array(*[
         F.struct(F.lit(k).cast("long").alias("notice"), F.lit(at).alias("at")) for k, at in places]).alias("places"))
         for w, places in sorted(postings.items())])
 
     def expected(notice: Notice, own: list[str]) -> Column:
         key, total = notice.key.split(), sum(rarity[w] for w in own)
-        begin = next(i for i in range(len(own)) if own[i:i + len(key)] == key)
+        begin = key_start(own, key)
         return F.array(*[F.struct(F.lit(w).alias("word"), F.lit(i).alias("at"), F.lit(rarity[w] / total).alias("weight"),
                                   F.lit(begin <= i < begin + len(key)).alias("key")) for i, w in enumerate(own)])
 

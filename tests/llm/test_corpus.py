@@ -116,6 +116,15 @@ def test_license_places(docs):
     assert [(m.label, m.start) for m in found if m.is_phrase] == [("mit", 0), ("gpl", 5)]
 
 
+def test_notice_is_found_without_its_rarest_words(spark):
+    # Invented corpus: one notice, misspelt on purpose in three words that stand nowhere else.
+    text = ("this program is free softwere you can redistribut it and or modifie it under the terms of the "
+            "gnu general public license")
+    table = spark.createDataFrame([(0, text)] + [(i, "nothing") for i in range(1, 20)], "doc_id long, text string")
+    found = by_id(licenses.find_licenses(table))[0].licenses
+    assert [(m.label, m.start, m.n_words) for m in found if not m.is_phrase] == [("gpl", 0, len(text.split()))]
+
+
 def test_copied_secrets_are_examples(spark):
     # Invented credentials: one in three sources, one in a single source.
     rows = [(i, f"token = shared{'0' * 8}", f"s{i}") for i in range(3)] + [(3, "é password=own12345", "s0"), (4, None, None)]
