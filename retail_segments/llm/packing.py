@@ -11,74 +11,21 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from retail_segments.llm.columns import column, read_documents, store
+from retail_segments.llm.tokens import TextTokens
 
 #: Parts into which the pieces of one length are dealt for ranking.
 LANES = 64
-
-
 #: Documents tokenized at a time.
-BATCH = 800
-#: Marks that the tokenizer splits from a letter or digit before them.
-MARKS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
-#: Words whose tokens a task remembers; it starts afresh beyond that.
-REMEMBERED = 200_000
-
-
-class WordTokens:
-    """A tokenizer that encodes every distinct word once.
-
-    It must ignore case and split at white space and between letters and
-    marks, so that a text's tokens are those of its words one after the other.
-    """
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``, found many at a time and told apart by their places."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 1000):
-            some = new[at:at + 1000]
-            coded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            begins = np.cumsum([0] + [len(w) + 1 for w in some])
-            cuts = np.searchsorted([start for start, _ in coded.offsets], begins) * 4
-            ids = np.array(coded.ids, np.int32).tobytes()
-            self.known.update((w, ids[i:j]) for w, i, j in zip(some, cuts, cuts[1:], strict=False))
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, each followed by ``end_id``, and the number per text."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        stems = [w.rstrip(MARKS) for w in distinct]
-        parts = [(x.lower() if x.isascii() else x, w[len(x):]) if x[-1:].isalnum() else (w, "") for w, x in zip(distinct, stems, strict=True)]
-        self._learn(list({x for pair in parts for x in pair}))
-        ids = [self.known[x] + self.known[y] for x, y in parts]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        listed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)),
-                                          pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        words = coded.indices
-        flat = listed.take(words).flatten().to_numpy()
-        through = np.concatenate([[0], np.cumsum(lengths[words.to_numpy()])])
-        ends = through[np.cumsum(pc.list_value_length(split).to_numpy())]
-        return np.insert(flat, ends, end_id), np.diff(ends, prepend=0) + 1
+BATCH = 2500
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0,
@@ -91,7 +38,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
     a tokenizer file in the JSON format of the tokenizers library.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(vocabulary)
+        tokens = TextTokens.of(vocabulary)
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(at, BATCH)
