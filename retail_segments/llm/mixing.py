@@ -8,13 +8,19 @@ selected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_segments.llm.columns import SPACED_WORD, column, read_documents, store, unused
+from retail_segments.llm.columns import SPACED_WORD, bind, column, read_documents, store, unused
 
-#: Key ranges into which each source is cut for its running sum.
-RANGES = 512
+#: Documents per key range, about; sources are cut into ranges for their running sums.
+IN_RANGE = 2000
+#: Most key ranges, as a square: they are looked up in two steps of this many.
+WIDEST = 64
+#: Sources up to which their plan is broadcast.
+FEW_SOURCES = 100_000
 #: Most times a source may be repeated.
 MOST_EPOCHS = 2.0
 
@@ -25,8 +31,8 @@ def text_size(text: Column) -> Column:
 
 
 def prose_weight(text: Column) -> Column:
-    """Quality weight from 0.1 to 1: the share of letters and spaces, squared."""
-    plain = F.length(F.regexp_replace(text, r"[\x21-\x40\x5B-\x60\x7B-\x7F]+", "")) / F.length(text)
+    """Quality weight from 0.1 to 1: the share of letters and spaces, squared; 0.1 for null and empty texts."""
+    plain = F.try_divide(F.length(F.regexp_replace(text, r"[\x21-\x40\x5B-\x60\x7B-\x7F]+", "")), F.length(text))
     return F.greatest(F.lit(0.1), F.coalesce(plain * plain, F.lit(0.1)))
 
 
@@ -69,6 +75,24 @@ def draw_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     return store(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows")), "mixing-keys")
 
 
+def key_range(drawn: DataFrame) -> Column:
+    """Number of the key range of a row of ``drawn``; ranges hold about equally many rows.
+
+    Their limits, at most WIDEST squared numbers, are all that reaches the session.
+    """
+    n = drawn.count()
+    steps = min(WIDEST, max(8, math.ceil(math.sqrt(n / IN_RANGE))))
+    shares = [i / steps ** 2 for i in range(1, steps ** 2)]
+    limits = drawn.agg(F.percentile_approx("key", shares, 10 * steps ** 2)).first()[0] or []
+    limits = F.array(*[F.lit(float(x)) for x in limits]).cast("array<double>")
+
+    def below(some: Column) -> Column:
+        return F.size(F.filter(some, lambda e: e < F.col("key")))
+
+    firsts = F.transform(F.sequence(F.lit(1), F.lit(steps - 1)), lambda i: F.get(limits, i * steps - 1))
+    return bind(below(firsts), lambda i: i * steps + below(F.slice(limits, i * steps + 1, steps - 1)))
+
+
 def plan_mix(drawn: DataFrame, weights: DataFrame, total_share: float = 1.5) -> DataFrame:
     """``drawn`` with ``source_size``, ``target`` and ``copies``: how often the mix takes each document.
 
@@ -79,23 +103,21 @@ def plan_mix(drawn: DataFrame, weights: DataFrame, total_share: float = 1.5) ->
     nearer to the target.
     """
     drawn = drawn.withColumn("words", F.col("size") * F.col("n_rows"))
-    shares = [i / RANGES for i in range(1, RANGES)]
-    sources = drawn.groupBy("source").agg(F.sum("words").alias("size"), F.percentile_approx("key", shares, 10 * RANGES).alias("edges"))
-    edges = sources.select(F.col("source").alias("of"), "edges")
+    sources = drawn.groupBy("source").agg(F.sum("words").alias("size"))
     sizes = sources.join(weights.select(F.col("source").alias("of"), "weight"), F.col("source").eqNullSafe(F.col("of")))
-    targets = source_targets(sizes.select("source", "size", "weight"), total_share)
-    plan = (targets.join(edges, F.col("source").eqNullSafe(F.col("of")))
-            .select("of", F.col("size").alias("source_size"), "target", "edges"))
+    plan = store(source_targets(sizes.select("source", "size", "weight"), total_share).select(
+        F.col("source").alias("of"), F.col("size").alias("source_size"), "target"), "mixing-targets")
+    plan = F.broadcast(plan) if plan.count() <= FEW_SOURCES else plan
     # The running sum of a source is that of its key ranges plus the one inside a range,
     # so no task sorts a whole source.
-    ranged = (drawn.join(plan, F.col("source").eqNullSafe(F.col("of")), "left")
-              .withColumn("range", F.coalesce(F.size(F.filter("edges", lambda e: e < F.col("key"))), F.lit(0))).drop("edges", "of"))
+    ranged = store(drawn.withColumn("range", key_range(drawn)), "mixing-ranges")
     before = Window.partitionBy("of").orderBy("of_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(F.col("source").alias("of"), F.col("range").alias("of_range")).agg(F.sum("words").alias("sum"))
                .select("of", "of_range", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("offset")))
     within = Window.partitionBy("source", "range").orderBy("key", "id", "text_key").rowsBetween(Window.unboundedPreceding, 0)
     placed = (ranged.withColumn("through", F.sum("words").over(within))
-              .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("of_range"))))
+              .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("of_range"))).drop("of", "of_range")
+              .join(plan, F.col("source").eqNullSafe(F.col("of")), "left"))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.col("target") - epochs * F.col("source_size")
     middle = F.col("offset") + F.col("through") - F.col("words") / 2
