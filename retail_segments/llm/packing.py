@@ -22,8 +22,8 @@ from pyspark.sql.types import LongType
 from retail_segments.llm.columns import column, read_documents, store
 from retail_segments.llm.tokens import TextTokens
 
-#: Parts into which the pieces of one length are dealt for ranking.
-LANES = 64
+#: Parts into which all pieces are dealt for ranking, besides one per length, and the pieces that make a part worth while.
+LANES, IN_LANE = 10_000, 1000
 #: Documents tokenized at a time.
 BATCH = 2500
 
@@ -131,35 +131,40 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length") ->
     """``pieces`` with ``sequence_id`` and ``offset``: places in as few sequences as best fit finds.
 
     Lengths lie between 1 and ``capacity``; offsets leave no gaps.  The table
-    is stored once in the shared folder.  The counts per length and lane, at
-    most ``capacity * LANES`` rows, are all that reaches the session.  Columns
+    is stored once in the shared folder.  Pieces of one length are ranked in
+    lanes, more of them the more pieces there are; the counts per lane, at
+    most ``capacity + LANES`` rows, are all that reaches the session.  Columns
     of ``pieces`` named like a result column are replaced.
     """
     length = column(length_col)
-    kept = pieces.drop("sequence_id", "offset", "lane_")
-    stored = store(kept.withColumn("lane_", F.pmod(F.monotonically_increasing_id(), F.lit(LANES)).cast("int")), "packing-pieces")
-    counts = np.zeros((capacity + 1, LANES), np.int64)
-    for size, lane, n in stored.groupBy(length, "lane_").count().toPandas().itertuples(index=False):
+    kept = pieces.drop("sequence_id", "offset", "row_")
+    stored = store(kept.withColumn("row_", F.monotonically_increasing_id()), "packing-pieces")
+    counts = np.zeros(capacity + 1, np.int64)
+    for size, n in stored.groupBy(length).count().toPandas().itertuples(index=False):
         if not 1 <= size <= capacity:
             raise ValueError(f"length {size} is not between 1 and {capacity}")
-        counts[size, lane] = n
-    places = np.array(best_fit_decreasing(counts.sum(axis=1), capacity), np.int64).reshape(-1, 5)
+        counts[size] = n
+    places = np.array(best_fit_decreasing(counts, capacity), np.int64).reshape(-1, 5)
     places = places[np.lexsort((places[:, 1], places[:, 0]))]
-    before = np.cumsum(counts, axis=1) - counts
-    starts = np.concatenate([[0], np.cumsum(counts.sum(axis=1))])[:-1]  # a rank over all lengths, shortest first
-    ranks = starts[places[:, 0]] + places[:, 1]
-
-    order = [c for c in stored.columns if not stored.schema[c].dataType.simpleString().startswith(("array", "map", "struct", "variant"))]
-    nth = F.row_number().over(Window.partitionBy(length, "lane_").orderBy(*[column(c) for c in order])) - 1
-    numbered = stored.withColumn("rank_", nth.cast("long"))
+    ranks = (np.cumsum(counts) - counts)[places[:, 0]] + places[:, 1]  # over all lengths, shortest first
+
+    lanes = np.maximum(-(-counts // max(IN_LANE, int(counts.sum()) // LANES)), 1)
+    firsts = np.cumsum(lanes) - lanes
+    lane = F.get(F.lit(firsts.tolist()), length) + F.pmod(F.col("row_"), F.get(F.lit(lanes.tolist()), length))
+    laned = stored.withColumn("lane_", lane)
+    held = np.zeros(lanes.sum(), np.int64)
+    for at, n in laned.groupBy("lane_").count().toPandas().itertuples(index=False):
+        held[at] = n
+    before = np.cumsum(held) - held
+    nth = F.row_number().over(Window.partitionBy("lane_").orderBy("row_")) - 1
 
     @F.pandas_udf("sequence_id long, offset long")
-    def placed(size: pd.Series, lane: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = starts[size] + before[size, lane] + rank.to_numpy()
+    def placed(lane: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        at = before[lane] + rank.to_numpy()
         row = np.searchsorted(ranks, at, side="right") - 1
         return pd.DataFrame({"sequence_id": places[row, 2] + at - ranks[row], "offset": places[row, 3]})
 
-    return (numbered.withColumn("place_", placed(length, "lane_", "rank_"))
+    return (laned.withColumn("place_", placed("lane_", nth.cast("long")))
             .select(*[column(c) for c in kept.columns], "place_.*"))
 
 

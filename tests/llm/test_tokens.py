@@ -1,5 +1,6 @@
 """Token ids and their files against the tokenizers library on texts made up for the tests."""
 
+import collections
 import io
 import random
 import zlib
@@ -7,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retail_segments.llm import packing, token_files
@@ -89,3 +91,17 @@ def test_documents_follow_each_other_over_all_files(spark, tmp_path):
     assert sorted((str(r.id), r.ids_crc32) for r in got) == want
     none = token_files.write_token_files(docs.where("false"), vocabulary, f"file://{tmp_path}/none")
     assert token_files.read_token_files(none, f"file://{tmp_path}/none").collect() == []
+
+
+def test_packed_pieces_leave_no_gaps(spark, monkeypatch):
+    # Invented lengths, most of them alike; many lanes per length.
+    monkeypatch.setattr(packing, "IN_LANE", 7)
+    sizes = [100] * 500 + np.random.default_rng(3).integers(1, 100, 700).tolist()
+    table = spark.createDataFrame(list(enumerate(sizes)), "id long, length long").withColumn("offset", F.lit("clash")).repartition(6)
+    rows = packing.pack(table, 100).collect()
+    assert sorted((r.id, r.length) for r in rows) == list(enumerate(sizes))
+    filled = collections.Counter()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= 100 and len(filled) <= sum(sizes) / 100 + 15
