@@ -17,7 +17,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from retail_segments.llm.columns import column, read_documents, store
 from retail_segments.llm.tokens import TextTokens
@@ -29,13 +28,15 @@ BATCH = 2500
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, piece, start, length, token_ids): the tokens of every document, ``end_id`` last.
+                 id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
+    """(id, piece, start, length, ids_crc32, token_ids): the tokens of every document, ``end_id`` last.
 
     Only documents longer than ``capacity`` are cut, into pieces of that
     length and a shorter last one.  Null and empty texts give the end token
     alone.  Repeated rows give repeated pieces.  ``vocabulary`` is the text of
     a tokenizer file in the JSON format of the tokenizers library.
+    ``ids_crc32`` is the CRC-32 of the ids as little-endian unsigned 32-bit
+    numbers; without ``with_ids`` it stands for them.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = TextTokens.of(vocabulary)
@@ -48,14 +49,18 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 length = np.minimum(sizes[doc] - piece * capacity, capacity)
                 offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
-                     pa.array(length), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                    ["id", "piece", "start", "length", "token_ids"])
-
+                data = memoryview(flat.astype("<u4").tobytes())
+                sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+                columns = [batch.column(0).take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
+                           pa.array(length), pa.array(sums, pa.int64())]
+                if with_ids:
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+                yield pa.record_batch(columns, names[:len(columns)])
+
+    names = ["id", "piece", "start", "length", "ids_crc32", "token_ids"]
     rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"id {kind}, piece int, start long, length long, token_ids array<int>")
+    return rows.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", token_ids array<int>" * with_ids)
 
 
 class OpenSequences:
@@ -168,12 +173,6 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length") ->
             .select(*[column(c) for c in kept.columns], "place_.*"))
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """CRC-32 of the ids as little-endian unsigned 32-bit numbers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes())).astype("int64")
-
-
 def read_vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Text of a tokenizer file in ``folder`` (default: the folder that TOKENIZER_DIR names)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -182,8 +181,7 @@ def read_vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json")
 
 def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of every piece; its ids follow from the text."""
-    pieces = token_pieces(docs, vocabulary, capacity)
-    return pack(pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", ids_crc32("token_ids").alias("ids_crc32")), capacity)
+    return pack(token_pieces(docs, vocabulary, capacity, with_ids=False).withColumnRenamed("id", "doc_id"), capacity)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces that a Python worker remembers over its tasks; it starts afresh beyond that.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: Bytes of text cut and looked up at a time.
 BATCH_BYTES = 1 << 23
 

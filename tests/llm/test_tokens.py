@@ -42,6 +42,7 @@ def test_pieces_of_long_documents(spark):
     plain, held = Tokenizer.from_str(vocabulary), {}
     for r in packing.token_pieces(docs, vocabulary, 50).collect():
         assert r.start == 50 * r.piece and r.length == len(r.token_ids) <= 50
+        assert r.ids_crc32 == zlib.crc32(np.array(r.token_ids, "<u4").tobytes())
         held.setdefault(r.id, {})[r.piece] = r.token_ids
     for i, text in enumerate(texts):
         ids = [x for k in range(len(held[i])) for x in held[i][k]]
