@@ -37,6 +37,17 @@ def tier_name(level: Column | str, names: dict | None = None) -> Column:
 
 
 def percent_label(ratio: Column | str) -> Column:
-    """Ratio as percentage text with two decimals, e.g. 0.12345 -> '12.35%'; null stays null."""
+    """Ratio as percentage text with two decimals, exact halves up, e.g. 0.12345 -> '12.35%'; null stays null."""
     c = F.col(ratio) if isinstance(ratio, str) else ratio
-    return F.when(c.isNotNull(), F.format_string("%.2f%%", c.cast("double") * 100))
+    return _percent_text(F.round(c.cast("decimal(38,18)") * 10_000, 0))
+
+
+def percent_of(part: Column, whole: Column) -> Column:
+    """``part`` of ``whole``, both whole numbers, as percentage text with two decimals, exact halves up; null for none of 0."""
+    part, whole = part.cast("decimal(20,0)"), whole.cast("decimal(20,0)")
+    twice = F.when(whole != 0, part * 20_000 + whole)
+    return _percent_text((twice - F.try_mod(twice, whole * 2)) / F.nullif(whole * 2, F.lit(0)))
+
+
+def _percent_text(hundredths: Column) -> Column:
+    return F.concat((hundredths.cast("decimal(38,0)") / 100).cast("decimal(38,2)").cast("string"), F.lit("%"))

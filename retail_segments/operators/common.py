@@ -36,3 +36,11 @@ def share_of_total(count_col: str) -> Column:
 def by_size(counts: DataFrame, count: str, *keys: str) -> DataFrame:
     """A count table with its largest count first, ties by ``keys``."""
     return counts.orderBy(F.desc(count), *keys)
+
+
+def broadcast_if_few(stored: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``stored``, a written table of narrow rows, marked for broadcast if it has at most ``rows``.
+
+    Beyond that the join shuffles both sides and adaptive execution splits hot keys.
+    """
+    return F.broadcast(stored) if stored.count() <= rows else stored

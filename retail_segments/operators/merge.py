@@ -47,11 +47,11 @@ def read_latest(spark: SparkSession, target: str, schema: T.StructType | None =
     return reader.parquet(f"{target}/{_PREFIX}{versions[-1]:08d}")
 
 
-def commit_version(target: str, df: DataFrame) -> str:
-    """Write ``df`` as the next snapshot of ``target``; returns its folder."""
+def commit_version(target: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the next snapshot of ``target``, in one folder per value of ``partition_by``; returns its folder."""
     spark = df.sparkSession
     versions = _committed(spark, target)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{target}/{_PREFIX}{nxt:08d}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return path

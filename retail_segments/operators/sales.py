@@ -201,3 +201,78 @@ def cohort_monthly_spend(clean: DataFrame) -> DataFrame:
                         .over(Window.partitionBy("cohort_month")))
             .withColumn("active_share",
                         F.col("active_buyers").cast("double") / F.col("cohort_buyers")))
+
+
+def category_sales_by_month(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Customers, spend, share of the month and change on the month before, per month and category.
+
+    Lines of products without a catalogue entry or category form the null
+    category.  Lines are summed per (month, product, customer) before they
+    meet the catalogue, and again per category before customers are counted.
+    """
+    spent = (lines.where(clean_line_condition())
+             .groupBy(F.trunc(transaction_day("transaction_date"), "month").alias("month"), "product_no", "user_id")
+             .agg(F.sum(line_amount()).alias("spend")))
+    by_customer = (spent.join(products.select("product_no", "category"), "product_no", "left")
+                   .groupBy("month", "category", "user_id").agg(F.sum("spend").alias("spend")))
+    total = by_customer.groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("spend").cast("decimal(38,2)").alias("spend"))
+    before = Window.partitionBy("category").orderBy("month")
+    last = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.lag("spend").over(before))
+    return total.select(
+        "month", "category", "customers", "spend",
+        F.try_divide(F.col("spend").cast("double"), F.sum("spend").over(Window.partitionBy("month")).cast("double")).alias("share"),
+        (F.try_divide(F.col("spend").cast("double"), last.cast("double")) - 1).alias("change"))
+
+
+def return_rate_by_product(lines: DataFrame) -> DataFrame:
+    """Units sold and cancelled per product code, and their ratio; only lines with a positive price count."""
+    quan = F.col("quan")
+    units = lines.where((F.col("item_price") > 0) & (quan != 0)).groupBy("product_no").agg(
+        F.sum(F.greatest(quan, F.lit(0))).alias("units_sold"), F.sum(F.greatest(-quan, F.lit(0))).alias("units_returned"))
+    return units.withColumn("return_rate", F.try_divide(F.col("units_returned").cast("double"), F.col("units_sold").cast("double")))
+
+
+def kept_sales(lines: DataFrame) -> DataFrame:
+    """Clean sales lines with the units that later returns cancelled, and the amount that was kept.
+
+    A return cancels the customer's earliest-bought units of the product that
+    are still kept and were bought on its day or before; what finds none is
+    ignored.  Seen as a running balance over days (units bought minus units
+    returned), ignored returns are the depth to which it would fall below
+    zero, so two running sums place every return without a loop.
+    """
+    day = transaction_day("transaction_date")
+    either = lines.withColumn("sold", F.col("quan")).withColumn("quan", F.abs("quan")).where(clean_line_condition())
+    usable = either.withColumn("quan", F.col("sold")).withColumn("transaction_day", day)
+    item = ["user_id", "product_no"]
+    daily = usable.groupBy(*item, "transaction_day").agg(F.sum("quan").alias("change"), F.sum(F.greatest(-F.col("quan"), F.lit(0))).alias("back"))
+    through = Window.partitionBy(*item).orderBy("transaction_day").rowsBetween(Window.unboundedPreceding, 0)
+    balance = daily.withColumn("level", F.sum("change").over(through))
+    matched = (balance.withColumn("ignored", F.greatest(F.lit(0), -F.min("level").over(through)))
+               .groupBy(*item).agg(F.sum("back").alias("back"), F.max("ignored").alias("ignored"))
+               .select(*item, (F.col("back") - F.col("ignored")).alias("cancelled")))
+    sold = usable.where(F.col("quan") > 0)
+    order = Window.partitionBy(*item).orderBy("transaction_day", "transaction_no", "item_price", "quan").rowsBetween(Window.unboundedPreceding, 0)
+    placed = sold.withColumn("through", F.sum("quan").over(order)).join(matched, item)
+    returned = F.greatest(F.lit(0), F.least(F.col("quan"), F.col("cancelled") - (F.col("through") - F.col("quan"))))
+    return placed.select("transaction_no", "user_id", "transaction_day", "product_no", "quan", "item_price", returned.alias("returned"),
+                         ((F.col("quan") - returned) * F.col("item_price")).cast("decimal(31,2)").alias("net_sales"))
+
+
+def customer_baskets(lines: DataFrame) -> DataFrame:
+    """(user_id, transactions, last_day): distinct clean transactions of each customer and the day of the latest."""
+    baskets = lines.where(clean_line_condition()).groupBy("user_id", "transaction_no").agg(F.max(transaction_day("transaction_date")).alias("day"))
+    return baskets.groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions"), F.max("day").alias("last_day"))
+
+
+def top_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """(user_id, top_category): where each customer spent most; equal spend goes to the name that sorts first.
+
+    Customers without a line in a named category are absent.
+    """
+    spent = lines.where(clean_line_condition()).groupBy("user_id", "product_no").agg(F.sum(line_amount()).alias("spend"))
+    named = products.where(F.col("category").isNotNull()).select("product_no", "category")
+    by_category = spent.join(named, "product_no").groupBy("user_id", "category").agg(F.sum("spend").alias("spend"))
+    first = F.min(F.struct((-F.col("spend")).alias("spend"), "category"))
+    return by_category.groupBy("user_id").agg(first.alias("best")).select("user_id", F.col("best.category").alias("top_category"))

@@ -93,6 +93,11 @@ def rfm_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tiers(spark, data_dir)
 
 
+def rfm_tiers_before(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
+    """Tiers as they were on ``day``: from the clean lines before it, with edges of their own."""
+    return _tiers(spark, data_dir, day, before=day)
+
+
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.tier_counts(_tiers(spark, data_dir))
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_segments.operators.actions import BUY, usable_actions
+from retail_segments.operators.actions import BUY, CART, usable_actions
 from retail_segments.operators.common import ratio
 from retail_segments.sources.ingest import split_actions
 from retail_segments.streaming.batches import (compact_partials, read_landing, read_merged_partials,
@@ -139,3 +139,94 @@ def track_actions(spark: SparkSession, landing_dir: str, state_dir: str, checkpo
     """Fold everything that has landed since the last run into the partials of ``state_dir``."""
     stream = read_landing(spark, landing_dir, "user_actions", max_files_per_trigger)
     return run_available(stream, handler_factory(state_dir), checkpoint)
+
+
+# ------------------------------------------------------------ open carts
+
+CART_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+    T.StructField("carted_at", T.TimestampNTZType()), T.StructField("bought_at", T.TimestampNTZType()),
+    T.StructField("batch_id", T.LongType())])
+
+
+def _cart_merges():
+    return [F.max("carted_at").alias("carted_at"), F.max("bought_at").alias("bought_at")]
+
+
+def cart_partials_handler(state_dir: str, cart: str = CART, buy: str = BUY):
+    """Per batch: the latest cart and the latest purchase hour of every (user, item) that has either.
+
+    Both are maxima, so batches merge in any order and a late purchase still
+    closes its cart.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        code, hour = F.col("behavior_type"), F.col("event_ts")
+        latest = (usable_actions(batch.where(code.isin(cart, buy))).groupBy("user_id", "item_id")
+                  .agg(F.max(F.when(code == cart, hour)).alias("carted_at"), F.max(F.when(code == buy, hour)).alias("bought_at")))
+        write_batch(latest, f"{state_dir}/carts", batch_id)
+    return handle
+
+
+def compact_carts(spark: SparkSession, state_dir: str) -> None:
+    """Fold the cart partials of every micro-batch so far into a snapshot."""
+    compact_partials(spark, f"{state_dir}/carts", CART_SCHEMA, ["user_id", "item_id"], _cart_merges())
+
+
+def current_open_carts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(user_id, item_id, carted_at) of carted items without a purchase at or after the latest cart, over every batch so far."""
+    partials = read_merged_partials(spark, f"{state_dir}/carts", CART_SCHEMA)
+    if partials is None:
+        partials = spark.createDataFrame([], CART_SCHEMA)
+    latest = partials.groupBy("user_id", "item_id").agg(*_cart_merges())
+    is_open = F.col("bought_at").isNull() | (F.col("bought_at") < F.col("carted_at"))
+    return latest.where(F.col("carted_at").isNotNull() & is_open).select("user_id", "item_id", "carted_at")
+
+
+# -------------------------------------------------------- trending items
+
+SIGHT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+    T.StructField("event_ts", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
+SIGHT_KEYS = ["user_id", "item_id", "event_ts"]
+
+
+def sight_partials_handler(state_dir: str):
+    """Per batch: the distinct (user, item, hour) of its usable rows."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(usable_actions(batch).select(*SIGHT_KEYS).distinct(), f"{state_dir}/sights", batch_id)
+    return handle
+
+
+def compact_sights(spark: SparkSession, state_dir: str) -> None:
+    """Fold the sights of every micro-batch so far into a snapshot."""
+    compact_partials(spark, f"{state_dir}/sights", SIGHT_SCHEMA, SIGHT_KEYS, [F.lit(0).alias("merged")])
+
+
+def current_trending_items(spark: SparkSession, state_dir: str, hours: int = 24, most: int = 10) -> DataFrame:
+    """(hour_ts, rank, item_id, shoppers): per hour, the items that most users turned to in the ``hours`` up to it.
+
+    A user counts for an item from each sight on for ``hours`` hours, or until
+    the next sight.  Entering and leaving users are summed per (item, hour);
+    the running sum holds until the item's next change.
+    """
+    partials = read_merged_partials(spark, f"{state_dir}/sights", SIGHT_SCHEMA)
+    if partials is None:
+        partials = spark.createDataFrame([], SIGHT_SCHEMA)
+    span = F.make_dt_interval(hours=F.lit(hours))
+    of_user = Window.partitionBy("user_id", "item_id").orderBy("event_ts")
+    seen = partials.select(*SIGHT_KEYS).distinct().select(
+        "item_id", "event_ts", F.lag("event_ts").over(of_user).alias("before"), F.lead("event_ts").over(of_user).alias("after"))
+    enters = F.col("before").isNull() | (F.col("before") + span < F.col("event_ts"))
+    leaves = F.col("after").isNull() | (F.col("event_ts") + span < F.col("after"))
+    changes = seen.select("item_id", F.inline(F.array(
+        F.struct(F.col("event_ts").alias("hour_ts"), enters.cast("int").alias("change")),
+        F.struct((F.col("event_ts") + span).alias("hour_ts"), (-leaves.cast("int")).alias("change"))))).groupBy("item_id", "hour_ts").agg(
+        F.sum("change").alias("change"))
+    of_item = Window.partitionBy("item_id").orderBy("hour_ts")
+    levels = changes.select("item_id", "hour_ts", F.sum("change").over(of_item.rowsBetween(Window.unboundedPreceding, 0)).alias("shoppers"),
+                            F.lead("hour_ts").over(of_item).alias("until")).where("shoppers > 0")
+    hourly = levels.select("item_id", "shoppers", F.explode(F.sequence(
+        "hour_ts", F.col("until") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
+    order = Window.partitionBy("hour_ts").orderBy(F.desc("shoppers"), "item_id")
+    return (hourly.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+            .select("hour_ts", "rank", "item_id", "shoppers"))
