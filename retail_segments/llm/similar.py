@@ -9,7 +9,7 @@ and its answers settle most of the remaining comparisons.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,10 @@ from retail_segments.llm.components import connected_components
 COUNTERS = 1 << 18
 #: Documents turned into sets at a time.
 BATCH = 400
+#: Classes of shingles that each set counts, for a cheap upper bound on what two sets share.
+CLASSES = 256
+#: Bits of the map of listed shingles that every task holds.
+LISTED_BITS = 1 << 26
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -91,7 +95,7 @@ def shingle_frequencies(docs: DataFrame, text_col: str, width: int) -> np.ndarra
 
 
 def _profiles(keyed: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(id, text_key, node, size, prefix): a hash of each set, its size, and the shingles that lists need."""
+    """(id, text_key, node, size, prefix, marks): a hash of each set, its size, the shingles that lists need, and its count per class."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
@@ -103,12 +107,14 @@ def _profiles(keyed: DataFrame, width: int, percent: int, common: np.ndarray) ->
                 node = _mixed(sums[start + size] - sums[start] + size.astype(np.uint64))
                 held = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
                 prefix = code[np.arange(len(code)) - start[doc] < held[doc]]
+                classes = np.bincount(doc * CLASSES + (code % np.uint64(CLASSES)).astype(np.int64), minlength=batch.num_rows * CLASSES)
+                marks = [row.tobytes() for row in classes.astype("<u4").reshape(-1, CLASSES)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("text_key"), pa.array(node.view(np.int64)), pa.array(size.astype(np.int32)),
-                     _lists(held, prefix)], ["id", "text_key", "node", "size", "prefix"])
+                     _lists(held, prefix), pa.array(marks, pa.binary())], ["id", "text_key", "node", "size", "prefix", "marks"])
 
     kind = keyed.schema["id"].dataType.simpleString()
-    return keyed.mapInArrow(profile, f"id {kind}, text_key long, node long, size int, prefix array<long>")
+    return keyed.mapInArrow(profile, f"id {kind}, text_key long, node long, size int, prefix array<long>, marks binary")
 
 
 def _sets(keyed: DataFrame, width: int, common: np.ndarray) -> DataFrame:
@@ -124,6 +130,38 @@ def _sets(keyed: DataFrame, width: int, common: np.ndarray) -> DataFrame:
     return keyed.select("node", "text").mapInArrow(sets, "node long, shingles array<long>")
 
 
+def _entries(nodes: DataFrame) -> DataFrame:
+    """(token, node, size, pos) of every prefix shingle that several sets list.
+
+    A map of those shingles goes to every task, so most of the others are
+    dropped before they are shuffled; it has a fixed size and never drops one
+    that is listed.
+    """
+    listed = nodes.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token")
+    listed = store(listed, "join-listed")
+    slot = F.pmod("token", F.lit(LISTED_BITS)) + 1  # buckets and positions count from 1
+    maps = listed.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    held = np.zeros(LISTED_BITS // 8, np.uint8)
+    for bucket, bits in maps.toPandas().itertuples(index=False):
+        held[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("prefix")
+            sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+            token = lists.flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            pos = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            at = token & np.int64(LISTED_BITS - 1)
+            kept = np.flatnonzero(held[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+            of = pa.array(row[kept])
+            yield pa.record_batch([pa.array(token[kept]), batch.column("node").take(of), batch.column("size").take(of), pa.array(pos[kept].astype(np.int32))],
+                                  ["token", "node", "size", "pos"])
+
+    rows = nodes.select("node", "size", "prefix").mapInArrow(entries, "token long, node long, size int, pos int")
+    return rows.join(listed, "token")
+
+
 def _needed(one: Column, other: Column, percent: int) -> Column:
     """Shingles that sets of these sizes must share."""
     return F.ceil((one + other) * percent / (100 + percent))
@@ -147,21 +185,49 @@ def _able(postings: DataFrame, percent: int) -> DataFrame:
                                 & _may_link("x", "y", percent), "left_semi")
 
 
-def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b), a stored table, with ``shared``, the number of common shingles."""
+def _possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) whose counts per class do not rule out that they are similar.
+
+    Two sets share at most the smaller count of every class; most sets that
+    merely have a passage in common fail this, and are never compared in full.
+    """
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, CLASSES) for c in ("marks_a", "marks_b")]
+            most, total = np.minimum(*counts).sum(axis=1, dtype=np.int64), (counts[0].astype(np.int64) + counts[1]).sum(axis=1)
+            yield batch.filter(pa.array((100 + percent) * most >= percent * total)).select(["a", "b"])
+
+    return (pairs.select("a", "b").join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
+            .mapInArrow(test, "a long, b long"))
+
+
+def _shared(pairs: DataFrame, keyed: DataFrame, profiles: DataFrame, width: int, common: np.ndarray) -> DataFrame:
+    """``pairs`` (a, b), a stored table, with the sizes of both sets and ``shared``, the number of common shingles.
+
+    Only the texts of these sets are read again.  A row that is repeated in
+    the table is reduced to one, so that it does not repeat its set.
+    """
+    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "join-wanted")
+    rows = maybe_wanted(profiles.select("node", "id", "text_key"), "node", wanted, "node").join(wanted, "node")
+    chosen = store(rows.groupBy("node", "id", "text_key").count().groupBy("node").agg(F.min(F.struct("id", "text_key", "count")).alias("row"))
+                   .select("node", "row.*"), "join-chosen")
+    texts = maybe_wanted(keyed, "text_key", chosen, "text_key")
+    texts = texts.join(chosen, keyed["id"].eqNullSafe(chosen["id"]) & keyed["text_key"].eqNullSafe(chosen["text_key"])).select("node", "text", "count")
+    repeated = texts.where("count > 1").groupBy("node").agg(F.first("text").alias("text"))
+    sets = store(_sets(texts.where("count = 1").select("node", "text").union(repeated), width, common), "join-sets")
     return (pairs.join(maybe_wanted(sets, "node", pairs, "a").toDF("a", "in_a"), "a")
             .join(maybe_wanted(sets, "node", pairs, "b").toDF("b", "in_b"), "b")
             .select("a", "b", F.size("in_a").alias("size_a"), F.size("in_b").alias("size_b"),
                     F.size(F.array_intersect("in_a", "in_b")).alias("shared")))
 
 
-def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(postings: DataFrame, marks: DataFrame, shared: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) that connect every two sets that are similar, directly or through others."""
     front = postings.groupBy("token").agg(F.min(F.struct("pos", "node", "size", "reach")).alias("front"))
     listed = postings.join(front, "token").select("token", F.struct("node", "size", "reach").alias("x"), "front")
     tried = listed.where(F.col("x.node") != F.col("front.node")).where(_may_link("x", "front", percent))
-    tries = store(tried.select(F.col("x.node").alias("a"), F.col("front.node").alias("b")).distinct(), "join-tries")
-    answers = store(_shared(tries, sets), "join-answers")
+    tries = tried.select(F.col("x.node").alias("a"), F.col("front.node").alias("b")).distinct()
+    answers = store(shared(store(_possible(tries, marks, percent), "join-tries")), "join-answers")
     enough = F.col("shared") >= _needed(F.col("size_a"), F.col("size_b"), percent)
     links = answers.where(enough).select("a", "b")
 
@@ -185,7 +251,8 @@ def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     derived = store(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
                                  F.when(least >= needed, True).when(most < needed, False).alias("similar"))
                     .groupBy("a", "b").agg(F.max("similar").alias("similar")), "join-pairs")
-    checked = _shared(derived.where("similar is null").select("a", "b"), sets).where(enough).select("a", "b")
+    open_pairs = store(_possible(derived.where("similar is null"), marks, percent), "join-open")
+    checked = shared(open_pairs).where(enough).select("a", "b")
     return links.union(derived.where("similar").select("a", "b")).union(checked)
 
 
@@ -204,20 +271,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     profiles = store(_profiles(keyed, width, percent, common), "join-profiles")
 
     # Equal sets are one node of the join.
-    nodes = profiles.where("size > 0").groupBy("node", "size").agg(F.first("prefix").alias("prefix"))
-    entries = nodes.select("node", "size", F.posexplode("prefix").alias("pos", "token"))
-    several = entries.groupBy("token").count().where("count > 1").select("token")
-    postings = store(_able(store(entries.join(several, "token"), "join-postings"), percent), "join-postings")
-
-    # Only their sets are built again; a repeated row must not repeat its set.
-    chosen = (profiles.join(postings.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("row")).select("node", "row.*"))
-    chosen = store(chosen, "join-chosen")
-    texts = maybe_wanted(keyed, "text_key", chosen, "text_key")
-    texts = texts.join(chosen, keyed["id"].eqNullSafe(chosen["id"]) & keyed["text_key"].eqNullSafe(chosen["text_key"]))
-    sets = store(_sets(texts.groupBy("node").agg(F.first("text").alias("text")), width, common), "join-sets")
+    nodes = store(profiles.where("size > 0").groupBy("node", "size").agg(F.first("prefix").alias("prefix")), "join-nodes")
+    postings = store(_able(store(_entries(nodes), "join-postings"), percent), "join-postings")
+    listed = postings.select("node").distinct()
+    marks = store(maybe_wanted(profiles.select("node", "marks"), "node", listed, "node").join(listed, "node").dropDuplicates(["node"]), "join-marks")
 
-    roots = connected_components(_links(postings, sets, percent))
+    roots = connected_components(_links(postings, marks, lambda pairs: _shared(pairs, keyed, profiles, width, common), percent))
     placed = profiles.select("id", "text_key", "node", F.col("size").cast("long").alias("n_shingles")).join(roots, "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
     own = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
