@@ -111,13 +111,25 @@ def _run_texts(keyed: DataFrame, contents: DataFrame, length: int) -> DataFrame:
 
 def _repeats(texts: DataFrame, length: int) -> DataFrame:
     """(anchor, content, spans) of the runs with strings found more than once; spans of starts, ends excluded."""
+    def ranges(repeated: np.ndarray) -> list[dict[str, int]]:
+        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+        return [{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
+
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+
     def compare(table: pa.Table) -> pa.Table:
-        spans = []
-        for repeated in repeated_starts(table["run"].to_pylist(), length):
-            edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
-            spans.append([{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-        return pa.table({"anchor": table["anchor"], "content": table["content"],
-                         "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))})
+        spans = [ranges(repeated) for repeated in repeated_starts(table["run"].to_pylist(), length)]
+        return pa.table({"anchor": table["anchor"], "content": table["content"], "spans": pa.array(spans, kind)})
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for starts in batch.column(2):
+                at = starts.values.to_numpy()
+                repeated = np.zeros(at.max() + 1, bool)
+                repeated[at] = True
+                spans.append(ranges(repeated))
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(spans, kind)], ["anchor", "content", "spans"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,8 +143,8 @@ def _repeats(texts: DataFrame, length: int) -> DataFrame:
     places = (texts.where(F.col("n_runs") > RUNS).select("anchor", "content", "run").mapInArrow(strings, "anchor long, content long, hashes array<long>")
               .select("anchor", "content", F.posexplode("hashes").alias("start", "hash")))
     several = places.groupBy("anchor", "hash").count().where("count > 1").select("anchor", "hash")
-    counted = places.join(several, ["anchor", "hash"]).groupBy("anchor", "content").agg(
-        F.collect_set(F.struct("start", (F.col("start") + 1).alias("stop"))).alias("spans"))
+    starts = places.join(several, ["anchor", "hash"]).groupBy("anchor", "content").agg(F.collect_set("start").alias("starts"))
+    counted = starts.mapInArrow(merged, "anchor long, content long, spans array<struct<start int, stop int>>")
     return sorted_together.where(F.size("spans") > 0).union(counted)
 
 

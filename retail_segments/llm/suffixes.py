@@ -8,6 +8,15 @@ import numpy as np
 _BETWEEN = b"\xff"
 
 
+#: Strings compared with their neighbours at a time.
+_COMPARED = 1 << 14
+
+
+def _strings(text: bytes, depth: int) -> np.ndarray:
+    """The ``depth`` bytes from each place of ``text`` on, zeros after its end, as a view that copies nothing."""
+    return np.ndarray((len(text),), f"S{depth}", text + bytes(depth), strides=(1,))
+
+
 def suffix_array(text: bytes, depth: int) -> np.ndarray:
     """Starts of the suffixes of ``text`` in the order of their first ``depth`` bytes.
 
@@ -21,7 +30,8 @@ def suffix_array(text: bytes, depth: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     ends = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)  # of stretches of one byte
     smaller = np.repeat(np.append(data[ends[:-1]] < data[ends[:-1] + 1], False), np.diff(ends, prepend=-1))
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda at: text[at:at + depth]), np.int64)
+    direct = np.flatnonzero(smaller)
+    direct = direct[np.argsort(_strings(text, max(depth, 1))[direct], kind="stable")]
 
     bucket_end = np.cumsum(np.bincount(data, minlength=256))
     head = bucket_end - np.bincount(data, minlength=256)
@@ -62,9 +72,14 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
         whole[begin:begin + max(size - length + 1, 0)] = True
     order = suffix_array(joined, length)
     order = order[whole[order]]
-    starts = order.tolist()
-    # Neighbours whose common prefix reaches the length.
-    same = np.array([joined[a:a + length] == joined[b:b + length] for a, b in zip(starts, starts[1:], strict=False)], bool)
+    # Neighbours whose common prefix reaches the length; most others differ in its last bytes already.
+    few = min(length, 8)
+    strings, ends, last = _strings(joined, length), _strings(joined, few), order + length - few
+    same = ends[last[:-1]] == ends[last[1:]]
+    near = np.flatnonzero(same)
+    for at in range(0, len(near), _COMPARED):
+        some = near[at:at + _COMPARED]
+        same[some] = strings[order[some]] == strings[order[some + 1]]
     repeated = np.zeros(len(joined) + 1, bool)
     repeated[order[:-1][same]] = True
     repeated[order[1:][same]] = True
