@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the product jobs return."""
 
-# Clean lines with every column; `kept` and `back` are used for returns as well.
+# `dated` holds sales and returns that meet every cleaning rule, `clean` the sales alone.
 CLEAN = """
 dated AS (
   SELECT *, CAST(try_strptime(transaction_date, '%Y/%m/%d') AS DATE) AS day
