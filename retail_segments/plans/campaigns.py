@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_segments.functions.labels import percent_of
+from retail_segments.operators import forecast as forecast_ops
 from retail_segments.operators import history as history_ops
 from retail_segments.operators import rfm as rfm_ops
 from retail_segments.operators import sales as sales_ops
 from retail_segments.operators.common import materialize, ratio
 from retail_segments.operators.merge import commit_version, read_latest
 from retail_segments.plans import behavior, customers
-from retail_segments.sources.storage import work_dir
+from retail_segments.sources.storage import work_dir, write_tables
 from retail_segments.sources.tables import read_products, read_retail_lines
 
 #: Days on which customers are tiered for their history.
@@ -87,3 +88,17 @@ def count_tables_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.union(others[0]).union(others[1]).select(
         "count_table", F.row_number().over(table.orderBy("place", "tie")).alias("position"), "value", "n",
         percent_of(F.col("n"), F.sum("n").over(table)).alias("share"))
+
+
+def customer_value_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each earlier customer is expected to spend in the three months from 2020-09-10, and what they spent.
+
+    The forecasts are written before the outcome is read, so no later line can reach them.
+    """
+    out_dir = out_dir or work_dir(spark, "value_forecast")
+    clean = sales_ops.clean_sales_lines(read_retail_lines(spark, data_dir))
+    horizon = (TESTED_UNTIL - TESTED_ON).days + 1
+    paths = write_tables({"forecasts": forecast_ops.spend_forecast(clean, TESTED_ON, horizon)}, out_dir)
+    return (spark.read.parquet(paths["forecasts"])
+            .join(forecast_ops.spend_between(clean, TESTED_ON, TESTED_UNTIL), "user_id", "left")
+            .select("user_id", "forecast", F.coalesce("spent", F.lit(0)).cast("decimal(38,2)").alias("spent")))
