@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_segments.llm.columns import SPACED_WORD, add_fields, bind, read_documents, words_of
+from retail_segments.llm.columns import SPACED_WORD, add_fields, bind, column, read_documents, words_of
 
+#: Languages of STOP_WORDS.
+STOP_WORD_LANGS = ("en", "fr", "de", "es")
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in a is that it was for on with as be by at this are from or an "
@@ -26,13 +28,14 @@ WINDOW = 8
 
 @dataclass(frozen=True)
 class Rule:
-    """A document fails when ``metric`` lies outside [low, high]; shorter documents are exempt."""
+    """A document fails when ``metric`` lies outside [low, high]; shorter ones and those in other than ``langs`` are exempt."""
 
     name: str
     metric: str
     low: float | None = None
     high: float | None = None
     min_words: int = 0
+    langs: tuple[str, ...] = ()
 
 
 #: Rules that hold for any corpus.
@@ -45,7 +48,7 @@ CONTENT_RULES = (
     Rule("word_length", "mean_word_length", low=2.5, high=12),
     Rule("symbols", "symbol_ratio", high=0.2),
     Rule("exclamations", "exclamation_ratio", high=0.5),
-    Rule("stop_words", "stop_word_ratio", low=0.05, min_words=60),
+    Rule("stop_words", "stop_word_ratio", low=0.05, min_words=60, langs=STOP_WORD_LANGS),
     Rule("repeated_lines", "duplicate_line_ratio", high=0.5),
 )
 RULES = BASE_RULES + CONTENT_RULES
@@ -112,35 +115,43 @@ def text_metrics(text: Column) -> Column:
     return bind(words_of(text), measure)
 
 
-def failed_rules(rules: tuple[Rule, ...]) -> Column:
-    """Names of the rules that the metric columns of a row break."""
+def failed_rules(rules: tuple[Rule, ...], lang: Column | None = None) -> Column:
+    """Names of the rules that the metric columns of a row break.
+
+    ``lang`` is a language code such as ``en`` or ``en-GB``; rules for certain
+    languages pass over texts in others or in none known.  Without it they
+    hold for all texts.
+    """
     def breaks(rule: Rule) -> Column:
         value, out = F.col(rule.metric), F.lit(False)
         if rule.low is not None:
             out = out | (value < rule.low)
         if rule.high is not None:
             out = out | (value > rule.high)
+        if rule.langs and lang is not None:
+            out = out & F.coalesce(F.lower(F.regexp_extract(lang.cast("string"), "^[A-Za-z]*", 0)).isin(*rule.langs), F.lit(False))
         return out & (F.col("n_words") >= rule.min_words)
 
     return F.array_compact(F.array(*[F.when(breaks(r), F.lit(r.name)) for r in rules]))
 
 
-def score_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def score_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES, lang_col: str | None = "lang") -> DataFrame:
     """``docs`` with the METRICS, ``failed_rules`` (names) and ``kept`` (no rule is broken).
 
     Null and empty texts have no words and fail ``too_short``.  Repeated rows
     are judged alike, an empty table gives an empty result, and columns of
-    ``docs`` named like a result column are replaced.
+    ``docs`` named like a result column are replaced.  Stop words are asked only
+    of texts whose ``lang_col`` names a language of the list, or of all texts
+    where ``docs`` has no such column.
     """
-    from retail_segments.llm.columns import column
-
+    lang = column(lang_col) if lang_col and lang_col.lower() in {c.lower() for c in docs.columns} else None
     out = add_fields(docs, text_metrics(column(text_col)), METRICS)
-    return out.withColumn("failed_rules", failed_rules(rules)).withColumn("kept", F.size("failed_rules") == 0)
+    return out.withColumn("failed_rules", failed_rules(rules, lang)).withColumn("kept", F.size("failed_rules") == 0)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol, line and repetition counts of every document and whether it is kept."""
-    scored = score_quality(read_documents(spark, data_dir).select("doc_id", "text"))
+    scored = score_quality(read_documents(spark, data_dir).select("doc_id", "text", "lang"))
     base = F.arrays_overlap("failed_rules", F.array(*[F.lit(r.name) for r in BASE_RULES]))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base.alias("base_failed"), "kept", "failed_rules")

@@ -31,6 +31,15 @@ def test_quality_counts(spark):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)), text
 
 
+def test_stop_words_are_asked_of_listed_languages_only(spark):
+    finnish = " ".join(f"sana{k} kirja{k}" for k in range(50))
+    rows = [(1, finnish, "fi"), (2, finnish, "en"), (3, finnish, "EN-gb"), (4, finnish, None), (5, finnish, ""), (6, "too short", "fi")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.failed_rules for r in quality.score_quality(docs).collect()}
+    assert got == {1: [], 2: ["stop_words"], 3: ["stop_words"], 4: [], 5: [], 6: ["too_short"]}
+    assert not quality.score_quality(docs.drop("lang")).where("kept").collect()
+
+
 def test_license_phrases(spark):
     texts = invented_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
