@@ -18,14 +18,18 @@ from retail_segments.llm.columns import read_documents, store
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality.score_quality(docs).where("kept").select(*docs.columns)
+    whole = docs.select("text", "lang", F.struct(*docs.columns).alias("document"))
+    return quality.score_quality(whole).where("kept").select("document.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; those with nothing left go."""
-    cleaned = lines.dedup_lines(docs).where("n_removed_lines = 0 or text rlike '[^ \\\\t-\\\\r]'")
-    length = F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length).select(*docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    cleaned = lines.dedup_lines(docs.select("doc_id", "text", rest.alias("rest")))
+    cleaned = cleaned.where("n_removed_lines = 0 or text rlike '[^ \\\\t-\\\\r]'")
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.when(
+        F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("rest.n_chars"))}
+    return cleaned.select(*[changed.get(c, F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
