@@ -288,11 +288,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of ``similar_groups``, columns unchanged: the one of the smallest id."""
+    """One document of each group of ``similar_groups``, columns unchanged: the one of the smallest id.
+
+    Only the keys of rows that go or repeat are looked up, so the texts stay
+    where they are as long as those keys are few enough to be broadcast.
+    """
     key, = unused(docs, "text_key")
-    first = similar_groups(docs, id_col, text_col, width, percent).where("is_first").select("id", F.col("text_key").alias("key")).distinct()
-    keyed = docs.withColumn(key, F.xxhash64(column(text_col))).dropDuplicates([id_col, key])
-    return keyed.join(first, keyed[key].eqNullSafe(first["key"]) & column(id_col).eqNullSafe(first["id"]), "left_semi").drop(key)
+    rows = similar_groups(docs, id_col, text_col, width, percent).groupBy("id", F.col("text_key").alias("key"), "is_first").count()
+    marked = store(rows.where("not is_first or count > 1").select("id", "key", "is_first"), "join-marked")
+    keyed = docs.withColumn(key, F.xxhash64(column(text_col)))
+    same = column(key).eqNullSafe(F.col("key_of_row")) & column(id_col).eqNullSafe(F.col("id_of_row"))
+    marked = marked.toDF("id_of_row", "key_of_row", "is_first")
+    repeated = keyed.join(marked.where("is_first").drop("is_first"), same, "left_semi").dropDuplicates([id_col, key])
+    return keyed.join(marked.drop("is_first"), same, "left_anti").union(repeated).drop(key)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
