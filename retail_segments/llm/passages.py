@@ -31,12 +31,22 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def _powers(n: int) -> list[np.ndarray]:
+    """Powers 0 to ``n`` of the base and of its inverse."""
+    return [np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, x, np.uint64)])) for x in (_BASE, _INVERSE)]
+
+
+#: Texts up to this length share their powers.
+SHORT = 1 << 16
+_SHORT_POWERS = _powers(SHORT)
+
+
 def string_hashes(data: bytes, length: int = LENGTH) -> np.ndarray:
     """64-bit hash of the string of ``length`` bytes that starts at each place."""
     n = len(data)
     if n < length:
         return np.zeros(0, np.int64)
-    power, inverse = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, x, np.uint64)])) for x in (_BASE, _INVERSE))
+    power, inverse = _SHORT_POWERS if n <= SHORT else _powers(n)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * power[:n])])
     value = (sums[length:] - sums[:-length]) * inverse[:n - length + 1]
     value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -63,10 +73,13 @@ def anchored_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     from_here = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     anchor = np.minimum(from_here[:n], to_here[width - 1:width - 1 + n])
     begin = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    pieces = -(-np.diff(begin, append=n) // width)  # periodic text would give runs without end
+    pieces = -(-(np.append(begin[1:], n) - begin) // width)  # periodic text would give runs without end
     begin = np.repeat(begin, pieces) + width * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    count = np.diff(begin, append=n)
-    again = np.array([np.count_nonzero(hashes[b:b + c + width - 1] == anchor[b]) > 1 for b, c in zip(begin.tolist(), count.tolist(), strict=True)])
+    count = np.append(begin[1:], n) - begin
+    ordered = np.sort(hashes)
+    again = np.isin(anchor[begin], ordered[1:][ordered[1:] == ordered[:-1]])
+    for k in np.flatnonzero(again).tolist():
+        again[k] = np.count_nonzero(hashes[begin[k]:begin[k] + count[k] + width - 1] == anchor[begin[k]]) > 1
     return begin, count, anchor[begin], again
 
 
