@@ -10,8 +10,8 @@ decomposition removes.  It is organised as a blocked computation:
 * each (query tile, reference tile) pair is one Spark group handled by a
   vectorised NumPy kernel that emits one row per query point holding its
   distance sum to every cluster of every labelling - never individual pairs;
-* inside a group the distances are worked out ``tile_rows`` x ``tile_rows`` at a
-  time, so the memory for them does not depend on the size of the tiles;
+* inside a group the distances are worked out ``STRIP_ROWS`` x ``NEAR_ROWS`` at a
+  time, so they stay in the processor's cache whatever the size of the tiles;
 * the sums are reduced per point by a normal aggregation; each task then
   scores its points with NumPy and keeps three numbers per labelling, which a
   small aggregation adds up.
@@ -34,10 +34,14 @@ from pyspark.sql import types as T
 
 from retail_segments.operators.clustering import SCALED
 
-# Side of the blocks in which distances are worked out, and blocks per tile at most:
-# every point is copied once per tile, so large tiles keep the shuffle small.
+# Points per tile as long as cores are idle, and how many times as many at most: every
+# point is copied once per tile, so large tiles keep the shuffle small.
 TILE_ROWS = 2048
 TILE_BLOCKS = 32
+# Query and reference points whose distances are worked out at a time.
+STRIP_ROWS, NEAR_ROWS = 64, 1024
+# More than the rounding error of a squared distance, relative to the squares it is made of.
+ROUNDING = 1e-14
 # Distance-sum columns per pass; labellings with more clusters in total are
 # scored in several passes.
 MAX_BLOCKS = 256
@@ -70,6 +74,21 @@ def _tile_count(rows: int, tile_rows: int, cores: int) -> int:
     return max(1, busy, math.ceil(rows / (TILE_BLOCKS * tile_rows)))
 
 
+def _distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Euclidean distance of each row of ``one`` to each of ``other``, from one matrix product.
+
+    Squares are taken from a point of ``one``, so rounding is relative to its
+    extent; what could be rounding alone counts as 0, as for equal points.
+    """
+    one, other = one - one[len(one) // 2], other - one[len(one) // 2]
+    squares = np.square(one).sum(axis=1)
+    left = np.column_stack([-2 * one, squares - ROUNDING * squares.max(), np.ones(len(one))])
+    right = np.vstack([other.T, np.ones(len(other)), np.square(other).sum(axis=1)])
+    total = left @ right
+    np.maximum(total, 0, out=total)
+    return np.sqrt(total, out=total)
+
+
 def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks: list,
                    tile_rows: int) -> DataFrame:
     """Per query point: the weighted distance sum to each reference cluster, one column each.
@@ -106,19 +125,19 @@ def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks:
         if qp.empty or rp.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=_NUMPY_TYPES[type(f.dataType)])
                                  for f in out_schema.fields})
+        qp = qp.sort_values(xs)  # strips of neighbours, whose distances round least
         qx = qp[xs].to_numpy(dtype=np.float64)
         rx = rp[xs].to_numpy(dtype=np.float64)
         rw = rp["_w"].to_numpy(dtype=np.float64)
         labels = {l: rp[l].to_numpy() for l in set(block_label)}
         dsum = np.zeros((len(qx), len(blocks)))
-        for r0 in range(0, len(rx), tile_rows):
-            near = slice(r0, r0 + tile_rows)
+        for r0 in range(0, len(rx), NEAR_ROWS):
+            near = slice(r0, r0 + NEAR_ROWS)
             onehot = np.stack([np.where(labels[lab][near] == value, rw[near], 0.0)
                                for lab, value in zip(block_label, block_value)], axis=1)
-            for q0 in range(0, len(qx), tile_rows):
-                rows = slice(q0, q0 + tile_rows)
-                sq = sum((qx[rows, i, None] - rx[None, near, i]) ** 2 for i in range(d))
-                dsum[rows] += np.sqrt(sq) @ onehot
+            for q0 in range(0, len(qx), STRIP_ROWS):
+                rows = slice(q0, q0 + STRIP_ROWS)
+                dsum[rows] += _distances(qx[rows], rx[near]) @ onehot
         out = qp[[*ls, *xs, "_w"]].reset_index(drop=True)
         return pd.concat([out, pd.DataFrame(dsum, columns=ds)], axis=1)
 

@@ -57,6 +57,16 @@ def test_silhouette_small_tiles_equal_one_tile(spark):
     assert many == pytest.approx(one, abs=1e-9)
 
 
+def test_distances_of_near_far_and_equal_points():
+    """One matrix product gives every distance; equal points are exactly 0 apart, also far from the origin."""
+    rng = np.random.default_rng(9)
+    points = np.concatenate([rng.random((60, 3)), 0.7 + rng.random((60, 3)) * 1e-5, np.full((8, 3), 0.3)])
+    points = np.concatenate([points, points[::-1]])
+    true = np.sqrt(((points[:, None] - points) ** 2).sum(-1))
+    got = np.concatenate([sil._distances(points[at:at + 32], points) for at in range(0, len(points), 32)])
+    assert np.abs(got - true).max() < 1e-6 and got[true == 0].max() == 0
+
+
 def test_silhouette_of_many_labellings_in_several_passes(spark, monkeypatch):
     """Labellings split over several passes score the same as in one pass, and match brute force."""
     rng = np.random.default_rng(5)
