@@ -21,8 +21,12 @@ from retail_segments.llm.columns import store
 
 #: Rows and anchors per block.
 ROWS, ANCHORS = 4096, 256
+#: Rows or anchors that one task holds at a time, about.
+SHELF = 32768
 #: Reference directions, and the rows from which they are chosen.
 REFERENCES, SAMPLE = 16, 1024
+#: Anchors whose bounds are worked out together.
+STRIP = 16
 #: More than the rounding error of two angles, and of a product of norms relative to it.
 ANGLE_SLACK, NORM_SLACK = 1e-7, 1e-12
 
@@ -57,11 +61,17 @@ def spread_directions(vectors: np.ndarray, count: int) -> np.ndarray:
 
 def score_bounds(angles: np.ndarray, norms: np.ndarray, other_angles: np.ndarray, other_norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whole numbers that the inner product of each pair is not below and not above."""
-    least, most = np.zeros((len(norms), len(other_norms))), np.full((len(norms), len(other_norms)), math.pi)
-    for one, other in zip(angles.T, other_angles.T, strict=True):
-        np.maximum(least, np.abs(one[:, None] - other), out=least)
-        total = one[:, None] + other
-        np.minimum(most, np.minimum(total, 2 * math.pi - total), out=most)
+    least, far = np.zeros((2, len(norms), len(other_norms)))
+    held = np.empty((STRIP, len(other_norms)))
+    for at in range(0, len(norms), STRIP):  # a strip of both bounds stays in the processor's cache
+        near, wide = least[at:at + STRIP], far[at:at + STRIP]
+        gap = held[:len(near)]
+        for one, other in zip(angles[at:at + STRIP].T, other_angles.T, strict=True):
+            np.abs(np.subtract(one[:, None], other, out=gap), out=gap)
+            np.maximum(near, gap, out=near)
+            np.abs(np.subtract(one[:, None], math.pi - other, out=gap), out=gap)
+            np.maximum(wide, gap, out=wide)
+    most = math.pi - far
     product = norms[:, None] * other_norms
     low = product * np.cos(np.minimum(most + ANGLE_SLACK, math.pi)) - product * NORM_SLACK
     high = product * np.cos(np.maximum(least - ANGLE_SLACK, 0)) + product * NORM_SLACK
@@ -76,12 +86,14 @@ class Block:
         self.ids, self.labels = self.table["id"].to_numpy(), self.table["label"].to_numpy()
         self.vectors = matrix_of(self.table["vector"], width)
         self.norms = np.linalg.norm(self.vectors.astype(float), axis=1)
+        self.positives = self.table["positives"].to_pylist() if "positives" in self.table.column_names else []
         self.angles = self.table["angles"].combine_chunks().flatten().to_numpy().reshape(len(self.ids), -1)
         if float(np.abs(self.vectors).max(initial=0)) ** 2 * width < 2 ** 52:
             self.vectors = self.vectors.astype(float)  # products of whole numbers stay exact
 
-    def scores(self, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        return (self.vectors[rows] @ vector).astype(np.int64)
+    def scores(self, rows: Block) -> np.ndarray:
+        """Inner product of each vector with each of ``rows``."""
+        return (self.vectors @ rows.vectors.T).astype(np.int64)
 
 
 def _blocks(rows: DataFrame, size: int, references: np.ndarray) -> DataFrame:
@@ -110,21 +122,35 @@ def _blocks(rows: DataFrame, size: int, references: np.ndarray) -> DataFrame:
     return rows.mapInArrow(pack, "packed binary")
 
 
-def _compare(anchors: DataFrame, rows: DataFrame, n_slots: int, references: np.ndarray,
-             find: Callable[[Block, Block], Iterator[tuple]], columns: str) -> DataFrame:
-    """What ``find`` yields for every block of ``anchors`` with every block of ``rows``, a stored table (packed, slot)."""
+def _shelved(blocks: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+    """``blocks`` with their own shelf, copied for every shelf of the other side."""
+    shelf = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_own)).cast("int")
+    return blocks.select("packed", shelf.alias(own)).select("packed", own, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+
+
+def _compare(anchors: DataFrame, n_anchors: int, blocks: DataFrame, n_rows: int, references: np.ndarray,
+             find: Callable[[Block, Block], Iterator[tuple[np.ndarray, ...]]], columns: str) -> DataFrame:
+    """The columns that ``find`` yields for every block of ``anchors`` with every one of ``blocks``, a stored table (packed).
+
+    One shelf of anchors meets one shelf of rows at a time.  Both have a
+    largest size, so no task and no broadcast grows with the table.
+    """
     width, names = references.shape[1], [c.split()[0] for c in columns.split(", ")]
+    schema = pa.schema([(name, pa.int64()) for name in names])
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for asking, waiting in zip(batch.column(0), batch.column(1), strict=True):
-                found = list(find(Block(asking.as_py(), width), Block(waiting.as_py(), width)))
-                if found:
-                    yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names)
+    def visit(asking: pa.Table, waiting: pa.Table) -> pa.Table:
+        out, askers = [], [Block(packed.as_py(), width) for packed in asking["packed"]]
+        for packed in waiting["packed"]:
+            rows = Block(packed.as_py(), width)
+            for asker in askers:
+                out += [pa.record_batch([pa.array(x, pa.int64()) for x in found], names) for found in find(asker, rows)]
+        return pa.Table.from_batches(out, schema)
 
-    asked = _blocks(anchors, ANCHORS, references).select(
-        F.col("packed").alias("asking"), F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))).alias("slot"))
-    return asked.join(rows, "slot").select("asking", "packed").mapInArrow(visit, columns)
+    cores = anchors.sparkSession.sparkContext.defaultParallelism
+    n_asking, n_waiting = n_anchors // SHELF + 1, max(n_rows // SHELF + 1, min(n_rows // ROWS + 1, 4 * cores))
+    asked = _shelved(_blocks(anchors, ANCHORS, references), "asking", n_asking, "waiting", n_waiting)
+    rows = _shelved(blocks, "waiting", n_waiting, "asking", n_asking)
+    return asked.groupBy("asking", "waiting").cogroup(rows.groupBy("asking", "waiting")).applyInArrow(visit, columns)
 
 
 def _best(found: DataFrame, keys: list[str], score: str, other: str, k: int) -> DataFrame:
@@ -133,41 +159,51 @@ def _best(found: DataFrame, keys: list[str], score: str, other: str, k: int) ->
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_of_label(k: int) -> Callable[[Block, Block], Iterator[tuple]]:
+def _top(scores: np.ndarray, able: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(line, column) of the ``k`` highest ``able`` scores of every line, ties to the smaller of ``ids``."""
+    if scores.shape[1] > k:
+        kept = np.where(able, scores, np.iinfo(np.int64).min)
+        able = able & (kept >= np.partition(kept, -k, axis=1)[:, -k, None])
+    line, of = np.nonzero(able)
+    order = np.lexsort((ids[of], -scores[line, of], line))
+    line, of = line[order], of[order]
+    best = np.arange(len(line)) - np.searchsorted(line, line) < k
+    return line[best], of[best]
+
+
+def nearest_of_label(k: int) -> Callable[[Block, Block], Iterator[tuple[np.ndarray, ...]]]:
     """Finds (anchor, row, score) for the ``k`` best rows of each anchor's own label."""
-    def find(asking: Block, rows: Block) -> Iterator[tuple]:
+    def find(asking: Block, rows: Block) -> Iterator[tuple[np.ndarray, ...]]:
         low, high = score_bounds(asking.angles, asking.norms, rows.angles, rows.norms)
         same = (asking.labels[:, None] == rows.labels) & (asking.ids[:, None] != rows.ids)
         low[~same] = -np.inf
         bar = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -np.inf)
-        for at, able in enumerate(same & (high >= bar[:, None])):
-            left = np.flatnonzero(able)
-            scores = rows.scores(left, asking.vectors[at])
-            for best in np.lexsort((rows.ids[left], -scores))[:k]:
-                yield int(asking.ids[at]), int(rows.ids[left[best]]), int(scores[best])
+        able = same & (high >= bar[:, None])
+        if able.any():
+            scores = asking.scores(rows)
+            line, of = _top(scores, able, rows.ids, k)
+            yield asking.ids[line], rows.ids[of], scores[line, of]
 
     return find
 
 
-def best_in_windows(k: int, least: int, most: int) -> Callable[[Block, Block], Iterator[tuple]]:
+def best_in_windows(k: int, least: int, most: int) -> Callable[[Block, Block], Iterator[tuple[np.ndarray, ...]]]:
     """Finds (anchor, positive, positive score, row, score) for the ``k`` best rows of other labels in each positive's window."""
-    def find(asking: Block, rows: Block) -> Iterator[tuple]:
-        positives = asking.table["positives"].to_pylist()
-        windows = [[(-(-least * p["score"] // 100), most * p["score"] // 100) for p in known] for known in positives]
+    def find(asking: Block, rows: Block) -> Iterator[tuple[np.ndarray, ...]]:
         low, high = score_bounds(asking.angles, asking.norms, rows.angles, rows.norms)
-        reach = np.array([(min(a for a, _ in w), max(b for _, b in w)) for w in windows], float)
-        able = (asking.labels[:, None] != rows.labels) & (asking.ids[:, None] != rows.ids) & (high >= reach[:, :1]) & (low <= reach[:, 1:])
-        for at, known in enumerate(positives):
-            left = np.flatnonzero(able[at])
-            scores = rows.scores(left, asking.vectors[at])
-            near = np.flatnonzero((scores >= reach[at, 0]) & (scores <= reach[at, 1]))
-            near = near[np.lexsort((rows.ids[left[near]], -scores[near]))]
-            falling = -scores[near]
-            for positive, (bottom, top) in zip(known, windows[at], strict=True):
-                first = int(np.searchsorted(falling, -top))
-                for best in near[first:first + k]:
-                    if scores[best] >= bottom:
-                        yield int(asking.ids[at]), positive["id"], positive["score"], int(rows.ids[left[best]]), int(scores[best])
+        other = (asking.labels[:, None] != rows.labels) & (asking.ids[:, None] != rows.ids)
+        known, scores = asking.positives, None
+        for nth in range(max(map(len, known), default=0)):
+            having = np.array([at for at, of in enumerate(known) if len(of) > nth])
+            ids, near = np.array([[known[at][nth]["id"], known[at][nth]["score"]] for at in having]).T
+            bottom, top = -(-least * near // 100)[:, None], (most * near // 100)[:, None]
+            able = other[having] & (high[having] >= bottom) & (low[having] <= top)
+            if not able.any():
+                continue
+            scores = asking.scores(rows) if scores is None else scores
+            reached = scores[having]
+            line, of = _top(reached, able & (reached >= bottom) & (reached <= top), rows.ids, k)
+            yield asking.ids[having[line]], ids[line], near[line], rows.ids[of], reached[line, of]
 
     return find
 
@@ -188,21 +224,20 @@ def hard_negatives(vectors: DataFrame, anchors: str, positives: int = 5, negativ
     """
     known = vectors.where("id is not null and label is not null and vector is not null")
     rows = store(known.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("of")).select("id", "of.*"), "negative-rows")
-    size = rows.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
-    n_slots, width = size["n"] // ROWS + 1, max(size["width"] or 0, 1)
+    size = rows.agg(F.count("*").alias("n"), F.count_if(F.expr(anchors)).alias("anchors"), F.max(F.size("vector")).alias("width")).first()
+    width = max(size["width"] or 0, 1)
     sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["vector"]
     references = spread_directions(matrix_of(sample, width), REFERENCES)
     if not len(references):
         references = np.eye(1, width)
 
-    blocks = store(_blocks(rows.repartition(n_slots, "id"), ROWS, references)
-                   .withColumn("slot", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_slots)).cast("int")), "negative-blocks")
+    blocks = store(_blocks(rows.repartition(size["n"] // ROWS + 1, "id"), ROWS, references), "negative-blocks")
     asking = rows.where(anchors)
-    near = _compare(asking, blocks, n_slots, references, nearest_of_label(positives), "anchor_id long, positive_id long, score long")
+    near = _compare(asking, size["anchors"], blocks, size["n"], references, nearest_of_label(positives), "anchor_id long, positive_id long, score long")
     pairs = _best(near, ["anchor_id"], "score", "positive_id", positives)
     wanted = pairs.groupBy("anchor_id").agg(F.collect_list(F.struct(F.col("positive_id").alias("id"), "score")).alias("positives"))
     asking = store(asking.join(wanted, F.col("id") == F.col("anchor_id")).drop("anchor_id"), "negative-anchors")
-    found = _compare(asking, blocks, n_slots, references, best_in_windows(negatives, least, most),
+    found = _compare(asking, size["anchors"], blocks, size["n"], references, best_in_windows(negatives, least, most),
                      "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
     return _best(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -71,6 +71,17 @@ def test_negatives_equal_brute_force(spark, monkeypatch):
     assert len(got) > 100
 
 
+def test_negatives_never_broadcast_copied_anchors(spark, monkeypatch):
+    # Invented vectors; small shelves stand for a table with many anchors and many blocks.
+    monkeypatch.setattr(negatives, "ROWS", 16)
+    monkeypatch.setattr(negatives, "ANCHORS", 4)
+    monkeypatch.setattr(negatives, "SHELF", 32, raising=False)
+    rows = [(i, i % 3, v.tolist()) for i, v in enumerate(np.random.default_rng(5).integers(0, 9, (200, 4)))]
+    found = negatives.hard_negatives(table(spark, rows), "id % 2 = 0")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == brute_negatives(rows, lambda i: i % 2 == 0, 5, 3, 50, 95)
+
+
 def test_bounds_hold_for_every_pair():
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.integers(-200, 200, (200, 6)), np.zeros((1, 6), int), np.full((2, 6), 99), np.full((1, 6), -99)])
