@@ -1,8 +1,15 @@
 """Cases at the edges: long lookups and clusters without spread."""
 
-from retail_segments.operators import clustering, funnel
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from retail_segments.operators import baskets, clustering, funnel, visits
 from retail_segments.operators.common import by_size
-from retail_segments.plans import customers
+from retail_segments.plans import customers, ingest
+from retail_segments.sources import storage
+from retail_segments.sources.tables import read_user_actions
+from retail_segments.streaming import actions as live_actions
 
 
 def test_funnel_takes_any_number_of_stages(spark):
@@ -31,3 +38,36 @@ def test_tiers_in_size_order(spark, sf0001):
     total = sum(r.users for r in rows)
     assert [(r.users, r.level) for r in rows] == sorted(((r.users, r.level) for r in rows), key=lambda x: (-x[0], x[1]))
     assert all(abs(float(r.share.removesuffix("%")) - 100 * r.users / total) <= 0.0051 for r in rows)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_crawler_runs_keep_many_tasks(spark, sf0001):
+    assert "REPARTITION_BY_NUM" in _plan(visits.crawlers(read_user_actions(spark, sf0001)))
+
+
+def test_trending_items_keep_many_tasks(spark, tmp_path):
+    state = spark.createDataFrame([(1, 2, dt.datetime(2020, 12, 1))], "user_id long, item_id long, event_ts timestamp_ntz")
+    state.withColumn("batch_id", F.lit(0)).write.partitionBy("batch_id").parquet(f"{tmp_path}/sights")
+    live = live_actions.current_trending_items(spark, str(tmp_path))
+    assert _plan(live).count("REPARTITION_BY_NUM") == 2 and live.count() == 24
+
+
+def test_pair_counts_keep_many_tasks(spark):
+    sets = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b")], "basket long, item string")
+    counted = baskets.pair_counts(sets, "basket", "item")
+    assert "REPARTITION_BY_NUM" in _plan(counted) and [tuple(r) for r in counted.collect()] == [("a", "b", 2)]
+
+
+def test_day_partitions_are_dealt_before_they_are_written(spark, sf0001, monkeypatch):
+    written = {}
+
+    def keep(tables, path, **options):
+        written.update(tables)
+        return storage.write_tables(tables, path, **options)
+
+    monkeypatch.setattr(ingest, "write_tables", keep)
+    ingest.ingest_user_actions(spark, sf0001)
+    assert "REBALANCE_PARTITIONS" in _plan(written["actions"])
