@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_segments.operators.actions import BUY, CART, CLICK, FAVORITE, KNOWN_CODES, usable_actions
-from retail_segments.operators.common import ratio
+from retail_segments.operators.common import ratio, spread
 
 
 def hour_number(ts: Column | str) -> Column:
@@ -42,8 +42,11 @@ def shopper_visits(usable: DataFrame) -> DataFrame:
 
 
 def crawlers(actions: DataFrame, hours: int = 72) -> DataFrame:
-    """(user_id) of accounts active in each of ``hours`` or more consecutive clock hours."""
-    active = usable_actions(actions).select("user_id", "event_ts").distinct()
+    """(user_id) of accounts active in each of ``hours`` or more consecutive clock hours.
+
+    ``actions`` is a stored table, whose rows are counted first.
+    """
+    active = spread(usable_actions(actions).select("user_id", "event_ts").distinct(), actions.count(), "user_id")
     return (_runs(active, "user_id").groupBy("user_id", "run").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= hours).select("user_id").distinct())
 
