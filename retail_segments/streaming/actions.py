@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_segments.operators.actions import BUY, CART, usable_actions
-from retail_segments.operators.common import ratio
+from retail_segments.operators.common import ratio, spread
 from retail_segments.sources.ingest import split_actions
 from retail_segments.streaming.batches import (compact_partials, read_landing, read_merged_partials,
                                                read_partials, run_available, write_batch)
@@ -213,8 +213,9 @@ def current_trending_items(spark: SparkSession, state_dir: str, hours: int = 24,
     if partials is None:
         partials = spark.createDataFrame([], SIGHT_SCHEMA)
     span = F.make_dt_interval(hours=F.lit(hours))
+    n_sights = partials.count()
     of_user = Window.partitionBy("user_id", "item_id").orderBy("event_ts")
-    seen = partials.select(*SIGHT_KEYS).distinct().select(
+    seen = spread(partials.select(*SIGHT_KEYS), n_sights, "user_id", "item_id").distinct().select(
         "item_id", "event_ts", F.lag("event_ts").over(of_user).alias("before"), F.lead("event_ts").over(of_user).alias("after"))
     enters = F.col("before").isNull() | (F.col("before") + span < F.col("event_ts"))
     leaves = F.col("after").isNull() | (F.col("event_ts") + span < F.col("after"))
@@ -223,6 +224,8 @@ def current_trending_items(spark: SparkSession, state_dir: str, hours: int = 24,
         F.struct((F.col("event_ts") + span).alias("hour_ts"), (-leaves.cast("int")).alias("change"))))).groupBy("item_id", "hour_ts").agg(
         F.sum("change").alias("change"))
     of_item = Window.partitionBy("item_id").orderBy("hour_ts")
+    # An item's level is repeated for every hour that it holds, so a task gets few changes.
+    changes = spread(changes, n_sights, "item_id", per_task=100_000)
     levels = changes.select("item_id", "hour_ts", F.sum("change").over(of_item.rowsBetween(Window.unboundedPreceding, 0)).alias("shoppers"),
                             F.lead("hour_ts").over(of_item).alias("until")).where("shoppers > 0")
     hourly = levels.select("item_id", "shoppers", F.explode(F.sequence(
