@@ -38,13 +38,13 @@ def read_clean_actions(spark: SparkSession, path: str) -> DataFrame:
 def ingest_user_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the action log into a day-partitioned clean table plus a quarantine.
 
-    The input is in arrival order, so each task already holds one or two
-    days; writing without a repartition keeps files few and avoids sending a
-    whole peak day to one task.  Returns the clean table as written.
+    A writing task sorts its rows by day.  They are dealt by day first, and
+    Spark splits a peak day and joins small ones, so files stay few and no
+    task sorts more than one such part.  Returns the clean table as written.
     """
     out_dir = out_dir or work_dir(spark, "ingest_user_actions")
     valid, quarantine = split_actions(read_user_actions(spark, data_dir))
-    paths = write_tables({"actions": valid, "quarantine": quarantine}, out_dir,
+    paths = write_tables({"actions": valid.hint("rebalance", "event_day"), "quarantine": quarantine}, out_dir,
                          partition_by={"actions": ["event_day"]})
     return read_clean_actions(spark, paths["actions"])
 
