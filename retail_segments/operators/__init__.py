@@ -11,6 +11,7 @@ Modules by theme:
 * ``quantiles``    - exact nearest-rank and interpolated quantiles, distributed.
 * ``rfm``          - quintile scores, composite, octile levels and tiers.
 * ``clustering``   - scaling, nearest-centre assignment, k-means, cluster quality.
+* ``distance_sums`` - distances of every point to every cluster, summed by region.
 * ``silhouette``   - exact, sampled and squared-distance silhouette scores.
 * ``distributions``- value counts, histograms, kernel densities.
 * ``quality``      - null profiles and validity reports.

@@ -1,8 +1,9 @@
 """Silhouette scores of a labelled point set.
 
 Exact Euclidean silhouette needs, for every point, the sum of its distances
-to every point of every cluster - quadratic work that no distance
-decomposition removes.  It is organised as a blocked computation:
+to every point of every cluster.  Sets of more than ``TILE_BLOCKS`` x ``tile_rows``
+different points get these sums from ``distance_sums``, whose work grows with
+the number of points.  Smaller sets, and samples, compare every pair in blocks:
 
 * identical points of a cluster are merged into one weighted point;
 * query and reference points are hashed into tiles, just enough to keep every
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_segments.operators.clustering import SCALED
+from retail_segments.operators.distance_sums import distances as _distances
+from retail_segments.operators.distance_sums import sums_by_region
 
 # Points per tile as long as cores are idle, and how many times as many at most: every
 # point is copied once per tile, so large tiles keep the shuffle small.
@@ -40,8 +43,6 @@ TILE_ROWS = 2048
 TILE_BLOCKS = 32
 # Query and reference points whose distances are worked out at a time.
 STRIP_ROWS, NEAR_ROWS = 64, 1024
-# More than the rounding error of a squared distance, relative to the squares it is made of.
-ROUNDING = 1e-14
 # Distance-sum columns per pass; labellings with more clusters in total are
 # scored in several passes.
 MAX_BLOCKS = 256
@@ -74,21 +75,6 @@ def _tile_count(rows: int, tile_rows: int, cores: int) -> int:
     return max(1, busy, math.ceil(rows / (TILE_BLOCKS * tile_rows)))
 
 
-def _distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Euclidean distance of each row of ``one`` to each of ``other``, from one matrix product.
-
-    Squares are taken from a point of ``one``, so rounding is relative to its
-    extent; what could be rounding alone counts as 0, as for equal points.
-    """
-    one, other = one - one[len(one) // 2], other - one[len(one) // 2]
-    squares = np.square(one).sum(axis=1)
-    left = np.column_stack([-2 * one, squares - ROUNDING * squares.max(), np.ones(len(one))])
-    right = np.vstack([other.T, np.ones(len(other)), np.square(other).sum(axis=1)])
-    total = left @ right
-    np.maximum(total, 0, out=total)
-    return np.sqrt(total, out=total)
-
-
 def _distance_sums(queries: DataFrame, refs: DataFrame, d: int, m: int, blocks: list,
                    tile_rows: int) -> DataFrame:
     """Per query point: the weighted distance sum to each reference cluster, one column each.
@@ -230,8 +216,14 @@ def _score_labellings(queries_of, ref_points: DataFrame, cols, labels, tile_rows
     try:
         sizes = _cluster_sizes(refs, len(labels))
         if len(sizes) <= MAX_BLOCKS or len(labels) == 1:
-            queries = refs if queries_of is None else queries_of(labels)
-            sums = _distance_sums(queries, refs, len(cols), len(labels), sizes, tile_rows)
+            n_refs = refs.count()
+            if queries_of is None and n_refs > TILE_BLOCKS * tile_rows:
+                sums = sums_by_region(refs, n_refs, [f"_l{j}" for j in range(len(labels))], [f"_x{i}" for i in range(len(cols))],
+                                      "_w", [(f"_l{j}", c) for j, c, _ in sizes], [f"_d{b}" for b in range(len(sizes))],
+                                      max(1, tile_rows // 2))
+            else:
+                queries = refs if queries_of is None else queries_of(labels)
+                sums = _distance_sums(queries, refs, len(cols), len(labels), sizes, tile_rows)
             return _scores(sums, len(labels), sizes)
     finally:
         refs.unpersist()

@@ -57,6 +57,30 @@ def test_silhouette_small_tiles_equal_one_tile(spark):
     assert many == pytest.approx(one, abs=1e-9)
 
 
+def test_silhouette_of_many_points_equals_comparing_every_pair(spark, monkeypatch):
+    """Dense, thin, repeated and lonely points: distant cells stand in for their points without a visible error."""
+    rng = np.random.default_rng(11)
+    n = 6000
+    xyz = np.column_stack([rng.integers(0, 40, n) / 40, np.minimum(rng.lognormal(-5, 1.2, n), 1), rng.lognormal(-4, 1, n)])
+    xyz[:50] = xyz[50:100]
+    labels = np.column_stack([xyz[:, 0] > 0.5, np.digitize(xyz[:, 0] + 9 * xyz[:, 1], [0.2, 0.6, 0.9])]).astype(int)
+    rows = [(*map(float, p), *map(int, l)) for p, l in zip(xyz, labels, strict=True)]
+    points = spark.createDataFrame(rows, "a double, b double, c double, two int, four int")
+    compared = []
+    by_region = sil.sums_by_region
+    monkeypatch.setattr(sil, "sums_by_region", lambda *given: compared.append(given[1]) or by_region(*given))
+    got = sil.silhouette_scores(points, ["two", "four"], cols=("a", "b", "c"), tile_rows=128)
+    assert compared == [len(set(rows))]
+    apart = np.sqrt(((xyz[:, None] - xyz) ** 2).sum(-1))
+    for label, score in zip(labels.T, got, strict=True):
+        sizes = np.bincount(label)
+        sums = apart @ np.eye(len(sizes))[label]
+        own = np.eye(len(sizes), dtype=bool)[label]
+        a = sums[own] / (sizes[label] - 1)
+        b = np.where(own, np.inf, sums / sizes).min(axis=1)
+        assert score == pytest.approx(float(np.mean((b - a) / np.maximum(a, b))), abs=1e-8)
+
+
 def test_distances_of_near_far_and_equal_points():
     """One matrix product gives every distance; equal points are exactly 0 apart, also far from the origin."""
     rng = np.random.default_rng(9)
