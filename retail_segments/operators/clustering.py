@@ -218,29 +218,28 @@ def fit_kmeans(points: DataFrame, k: int, cols=SCALED, seed: int = 42, max_iter:
     """
     from pyspark.ml.clustering import KMeans
 
-    own = vectors is None
-    if own:
+    if vectors is None:
         vectors = feature_vectors(points, cols)
-    try:
-        best, best_cost = None, math.inf
-        for i in range(n_init):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol,
-                           initMode="k-means||", distanceMeasure="euclidean").fit(vectors)
-            cost = model.summary.trainingCost
-            if cost < best_cost:
-                best, best_cost = model, cost
-        centres = sorted(tuple(float(x) for x in c) for c in best.clusterCenters())
-        return list(dict.fromkeys(centres))
-    finally:
-        if own:
-            vectors.unpersist()
+    best, best_cost = None, math.inf
+    for i in range(n_init):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol,
+                       initMode="k-means||", distanceMeasure="euclidean").fit(vectors)
+        cost = model.summary.trainingCost
+        if cost < best_cost:
+            best, best_cost = model, cost
+    centres = sorted(tuple(float(x) for x in c) for c in best.clusterCenters())
+    return list(dict.fromkeys(centres))
 
 
 def feature_vectors(points: DataFrame, cols=SCALED) -> DataFrame:
-    """The feature columns assembled into MLlib vectors and cached for repeated fits."""
+    """The feature columns assembled into MLlib vectors.
+
+    They are not cached: each fit then keeps its points ready for its rounds,
+    where a cached table would be decoded again in every round.
+    """
     from pyspark.ml.feature import VectorAssembler
     return (VectorAssembler(inputCols=list(cols), outputCol="features")
-            .transform(points.select(*cols)).select("features").persist())
+            .transform(points.select(*cols)).select("features"))
 
 
 def centres_frame(spark: SparkSession, centres, ranges: dict, users: dict,

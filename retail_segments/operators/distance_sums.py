@@ -18,6 +18,8 @@ it and the stand-ins of all others, merged into ever larger cells.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -184,7 +186,7 @@ def sums_by_region(points: DataFrame, n_points: int, labels: list[str], xs: list
     region = _region(sample, xs, numbers)
     n_regions = next(numbers)
     stored = materialize(
-        points.withColumn("region", region).repartition(n_regions, "region").groupBy("region").applyInPandas(
+        points.withColumn("region", region).repartitionById(n_regions, "region").groupBy("region").applyInPandas(
             describe, "region int, cell int, half int, low array<double>, high array<double>, points binary, weights binary"),
         "cells")
 
@@ -200,27 +202,32 @@ def sums_by_region(points: DataFrame, n_points: int, labels: list[str], xs: list
     schema = T.StructType([*(points.schema[c] for c in columns), *(T.StructField(c, T.DoubleType()) for c in names)])
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        given = {(number, condensed): np.frombuffer(data) for number, condensed, data in
-                 zip(pdf["number"], pdf["condensed"], pdf["data"], strict=True)}
         low, high = np.stack(cells["low"]), np.stack(cells["high"])
+        tables, given = {}, {}
+        for number, condensed, data in zip(pdf["number"], pdf["condensed"], pdf["data"], strict=True):
+            if condensed:
+                at, weights = stand_ins(low[number], high[number]), np.frombuffer(data).reshape(len(blocks), -1).T
+            else:
+                table = tables[number] = np.frombuffer(data).reshape(len(columns), -1).T
+                at, weights = table[:, :d], members(table)
+            used = np.flatnonzero(weights.any(axis=0))
+            given[number, condensed] = tuple(used), at, weights[:, used]
 
         def seen_from(x: np.ndarray, others: pd.DataFrame) -> np.ndarray:
+            alike = defaultdict(list)  # cells with points of the same clusters are read as one
+            for key in zip(others["number"], others["condensed"], strict=True):
+                used, *held = given[key]
+                alike[used].append(held)
             total = np.zeros((len(x), len(blocks)))
-            for number, condensed in zip(others["number"], others["condensed"], strict=True):
-                data = given[number, condensed]
-                if condensed:
-                    at, weights = stand_ins(low[number], high[number]), data.reshape(len(blocks), -1).T
-                else:
-                    table = data.reshape(len(columns), -1).T
-                    at, weights = table[:, :d], members(table)
-                used = np.flatnonzero(weights.any(axis=0))
-                total[:, used] += _sums(x, at, weights[:, used])
+            for used, held in alike.items():
+                at, weights = map(np.concatenate, zip(*held, strict=True))
+                total[:, list(used)] += _sums(x, at, weights)
             return total
 
         results = []
         targets = np.flatnonzero((cells["region"] == pdf["target"].iloc[0]) & (cells["half"] < 0))
         for target, others in partners(cells, targets).groupby("target"):
-            table = given[target, False].reshape(len(columns), -1).T
+            table = tables[target]
             x, a, b = table[:, :d], low[target], high[target]
             total = seen_from(x, others[~others["distant"]])
             total += shares(x, a, b) @ seen_from(stand_ins(a, b), others[others["distant"]])
@@ -228,6 +235,6 @@ def sums_by_region(points: DataFrame, n_points: int, labels: list[str], xs: list
         return pd.DataFrame(np.concatenate(results), columns=[*columns, *names]).astype(dict.fromkeys([*labels, weight], "int64"))
 
     return (stored.join(F.broadcast(needs), ["region", "cell"])
-            .select("target", "number", "condensed",
+            .select(F.col("target").cast("int"), "number", "condensed",
                     F.when(F.col("condensed"), F.col("weights")).otherwise(F.col("points")).alias("data"))
-            .repartition(n_regions, "target").groupBy("target").applyInPandas(compare, schema))
+            .repartitionById(n_regions, "target").groupBy("target").applyInPandas(compare, schema))

@@ -114,7 +114,7 @@ def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_all(pts: Points, ks=SWEEP_KS, seed: int = 42) -> dict:
-    """One k-means fit per k on the same cached feature vectors: {k: centres}.
+    """One k-means fit per k on the same feature vectors: {k: centres}.
 
     The fits are independent, so they are submitted together from driver
     threads and their per-iteration jobs share the executors instead of
@@ -124,14 +124,11 @@ def fit_all(pts: Points, ks=SWEEP_KS, seed: int = 42) -> dict:
     from concurrent.futures import ThreadPoolExecutor
 
     vectors = cl.feature_vectors(pts.scaled)
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
-            futures = {k: pool.submit(cl.fit_kmeans, pts.scaled, k, seed=seed, max_iter=MAX_ITER,
-                                      vectors=vectors)
-                       for k in ks}
-            return {k: f.result() for k, f in futures.items()}
-    finally:
-        vectors.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        futures = {k: pool.submit(cl.fit_kmeans, pts.scaled, k, seed=seed, max_iter=MAX_ITER,
+                                  vectors=vectors)
+                   for k in ks}
+        return {k: f.result() for k, f in futures.items()}
 
 
 def _sweep(pts: Points, fits: dict) -> DataFrame:

@@ -145,6 +145,14 @@ def test_kmeans_recovers_separated_blobs(spark):
     assert len(pairs) == 3
 
 
+def test_fits_read_vectors_that_are_not_cached(spark):
+    """k-means keeps its own copy of uncached points; of a cached table it decodes every row again in each round."""
+    pts = spark.createDataFrame([(0.1, 0.2, 0.3), (0.8, 0.7, 0.6)], "recency_s double, frequency_s double, avg_spend_s double")
+    vectors = cl.feature_vectors(pts)
+    assert not vectors.storageLevel.useMemory and not vectors.storageLevel.useDisk
+    assert cl.fit_kmeans(pts, 2, vectors=vectors) == [(0.1, 0.2, 0.3), (0.8, 0.7, 0.6)]
+
+
 def test_fixed_start_rounds_match_numpy(spark):
     df = segments._points(spark, data_dir("sf0.001")).scaled
     used, final, rounds = cl.kmeans_rounds(df, segments.GIVEN_CENTRES)
